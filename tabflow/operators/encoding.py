@@ -107,12 +107,12 @@ def target_encode_oof(df: DataFrame, category: str, target: str, fold_col: str,
     prior = rows.agg(F.avg(y).alias("p")).collect()[0]["p"]
     per = rows.groupBy(F.col(category).alias("__cat"), F.col(fold_col).alias("__fold")).agg(
         F.sum(y).alias("__s"), F.count(F.lit(1)).alias("__m"))
-    tot = per.groupBy("__cat").agg(F.sum("__s").alias("__ts"), F.sum("__m").alias("__tm"))
-    stats = per.join(tot, per["__cat"].eqNullSafe(tot["__cat"])).select(
-        per["__cat"], per["__fold"],
-        ((tot["__ts"] - per["__s"] + F.lit(smoothing) * F.lit(prior))
-         / (tot["__tm"] - per["__m"] + F.lit(smoothing))).alias("te"))
-    joined = rows.join(stats, F.col(category).eqNullSafe(stats["__cat"]) & (F.col(fold_col) == stats["__fold"]), "left")
+    tot = per.groupBy(F.col("__cat").alias("__tcat")).agg(F.sum("__s").alias("__ts"), F.sum("__m").alias("__tm"))
+    stats = per.join(tot, F.col("__cat").eqNullSafe(F.col("__tcat"))).select(
+        "__cat", "__fold",
+        ((F.col("__ts") - F.col("__s") + F.lit(smoothing) * F.lit(prior))
+         / (F.col("__tm") - F.col("__m") + F.lit(smoothing))).alias("te"))
+    joined = rows.join(stats, F.col(category).eqNullSafe(F.col("__cat")) & (F.col(fold_col) == F.col("__fold")), "left")
     # A category seen only in the row's own fold has no outside rows: the prior.
     return joined.select(*[rows[c] for c in rows.columns],
                          F.coalesce(F.col("te"), F.lit(float(prior))).alias("te"))

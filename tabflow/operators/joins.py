@@ -9,6 +9,7 @@ left join.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +17,29 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The side is persisted before counting, so a computed side (an aggregate) is
+    not computed twice; if an executor is lost its blocks are recomputed.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
 
 
+def attach(left: DataFrame, right: DataFrame, on: list[str], broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Left-join per-group values ``right`` (unique on ``on``) to ``left`` on equal,
+    null-safe keys of the same names; the right-hand key columns are not repeated."""
+    r = right.select(*[F.col(c).alias(f"__k{i}") for i, c in enumerate(on)],
+                     *[c for c in right.columns if c not in on])
+    cond = None
+    for i, c in enumerate(on):
+        e = F.col(c).eqNullSafe(F.col(f"__k{i}"))
+        cond = e if cond is None else cond & e
+    joined = left.join(checked_broadcast(r, broadcast_max_rows), cond, "left")
+    return joined.drop(*[f"__k{i}" for i in range(len(on))])
+
+
 def lookup_join(left: DataFrame, right: DataFrame, left_on: list, right_on: list,
                 how: str = "left", null_safe: bool = True, suffix: str | None = None,
                 broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
