@@ -20,6 +20,7 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabflow.functions.scalars import hash_bits, md5_rank_key
 
@@ -45,8 +46,17 @@ class Threshold:
     count_t: int = 0            # copies of the boundary record present
 
 
+def key_text_col(df: DataFrame, key: str) -> Column:
+    """The key as hashed: integral floating keys (an id widened to double) are
+    written as their integer, so a widened id hashes like the original."""
+    dtype = df.schema[key].dataType
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return F.col(key).cast("bigint")
+    return F.col(key)
+
+
 def _keyed(df: DataFrame, key: str, seed, salt: str) -> DataFrame:
-    h = md5_rank_key(seed, salt, F.col(key))
+    h = md5_rank_key(seed, salt, key_text_col(df, key))
     return df.withColumn(_H, h).withColumn(_B, hash_bits(F.col(_H)))
 
 
@@ -166,4 +176,4 @@ def fold_of(key, k: int = 8, seed: int = 42, salt: str = "fold") -> Column:
 def kfold_assign(df: DataFrame, k: int = 8, seed: int = 42, key: str = "flight_id",
                  fold_col: str = "fold", salt: str = "fold") -> DataFrame:
     """Add a seeded cross-validation fold; copies of a record share their fold."""
-    return df.withColumn(fold_col, fold_of(F.col(key), k, seed, salt))
+    return df.withColumn(fold_col, fold_of(key_text_col(df, key), k, seed, salt))

@@ -10,6 +10,9 @@ from tabflow.functions.scalars import nan_to_null
 from tabflow.operators import encoding as E
 from tabflow.operators import group_features as G
 from tabflow.operators import screening as S
+from tabflow.operators.joins import attach
+from tabflow.operators.profiling import correlation_matrix as corr_pairs
+from tabflow.operators.sampling import kfold_assign
 from tabflow.sources.tables import FLIGHT_LEGS_SCHEMA, read_flights
 
 FLIGHT_COLUMNS = [f.name for f in FLIGHT_LEGS_SCHEMA.fields]
@@ -253,3 +256,51 @@ SELECT l.flight_id, l.Airline, m.group_mode,
        CAST(coalesce(l.DepTime_label = m.group_mode, false) AS INTEGER) AS is_mode
 FROM legs l LEFT JOIN m ON l.Airline IS NOT DISTINCT FROM m.Airline
 """
+
+
+# ---- encoding scores -------------------------------------------------------------
+
+SCORED_NUMERIC = ["Day_Of_Week", "Dep_Delay", "Flight_Duration", "Delay_LastAircraft"]
+SCORED_CATEGORIES = ["Airline", "DepTime_label", "Dep_Airport", "Arr_Airport", "Tail_Number"]
+
+
+def score_encodings(spark: SparkSession, data_dir: str, drop_below: float = 0.001, k: int = 8,
+                    seed: int = 42) -> DataFrame:
+    """Score every candidate feature against arrival delay under each encoding —
+    numbers raw and in ten equal-frequency bins (each bin replaced by its
+    out-of-fold mean delay), categories by frequency and by out-of-fold target
+    mean — and pick the best encoding per feature, dropping features whose best
+    score is below ``drop_below``.
+
+    The score is the squared correlation with arrival delay (the share of its
+    variance a linear fit on the encoding explains). Target-based encodings are
+    computed out of fold, so a category or bin never scores on its own labels.
+    """
+    f = kfold_assign(legs(spark, data_dir).where(F.col("Arr_Delay").isNotNull()), k, seed)
+    enc = f.select("flight_id", "fold", "Arr_Delay", *SCORED_NUMERIC, *SCORED_CATEGORIES)
+    names = []
+    for c in SCORED_NUMERIC:
+        enc = enc.withColumn(f"{c}__raw", F.col(c).cast("double"))
+        binned = E.quantile_bin(enc, c, 10, out_col=f"__bin_{c}")
+        te = E.target_encode_oof(binned, f"__bin_{c}", "Arr_Delay", "fold", 10.0)
+        enc = te.withColumnRenamed("te", f"{c}__binned").drop(f"__bin_{c}")
+        names += [f"{c}__raw", f"{c}__binned"]
+    for c in SCORED_CATEGORIES:
+        freq = enc.groupBy(c).agg(F.count(F.lit(1)).cast("double").alias(f"{c}__frequency"))
+        enc = attach(enc, freq, [c])
+        enc = E.target_encode_oof(enc, c, "Arr_Delay", "fold", 10.0).withColumnRenamed("te", f"{c}__target")
+        names += [f"{c}__frequency", f"{c}__target"]
+    r = {(a, b): v for a, b, v in corr_pairs(enc, ["Arr_Delay"] + names).where(
+        F.col("col_a") == "Arr_Delay").collect()}
+    rows, best = [], {}
+    for n in names:
+        col, encoding = n.split("__")
+        v = r.get(("Arr_Delay", n))
+        score = 0.0 if v is None else v * v
+        rows.append((col, encoding, score))
+        if col not in best or score > best[col][1]:
+            best[col] = (encoding, score)
+    out = [(c, e, s, best[c][0] == e and s >= drop_below,
+            best[c][0] if best[c][1] >= drop_below else "drop") for c, e, s in rows]
+    return spark.createDataFrame(out, "column_name string, encoding string, score double, chosen boolean, "
+                                      "decision string")
