@@ -62,12 +62,14 @@ def permutation_importance(df: DataFrame, predict, label: str, columns: list[str
                            seed: int = 42) -> list[tuple]:
     """Rise in mean squared error of ``predict`` (a function from a DataFrame to a
     prediction Column) when each column is shuffled across rows."""
-    df = df.cache()
+    df = df.withColumn("__e0", F.pow(F.col(label) - predict(df), 2)).cache()
     n = df.count()
-    base = mse_of(df.withColumn("__p", predict(df)), label, "__p")
     out = []
     for c in columns:
+        # The row's own unshuffled error rides along, so the rise is averaged per
+        # row: a column the predictor ignores scores exactly zero.
         s = shuffled(df, c, key, seed, n)
-        out.append((c, mse_of(s.withColumn("__p", predict(s)), label, "__p") - base))
+        rise = s.agg(F.avg(F.pow(F.col(label) - predict(s), 2) - F.col("__e0"))).collect()[0][0]
+        out.append((c, float(rise)))
     df.unpersist()
     return out

@@ -15,6 +15,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -66,9 +67,8 @@ def ridge(reg_param: float = 0.01, label: str = "Arr_Delay") -> LinearRegression
 
 
 def gbt(preset: str = "plain", trees: int = 50, seed: int = 42, label: str = "Arr_Delay", **over) -> GBTRegressor:
-    params = dict(GBT_PRESETS[preset])
-    params.update(over)
-    return GBTRegressor(featuresCol="features", labelCol=label, maxIter=trees, seed=seed, **params)
+    params = {"maxIter": trees, **GBT_PRESETS[preset], **over}
+    return GBTRegressor(featuresCol="features", labelCol=label, seed=seed, **params)
 
 
 def forest(trees: int = 50, depth: int = 8, seed: int = 42, label: str = "Arr_Delay") -> RandomForestRegressor:
@@ -110,25 +110,54 @@ def fit_folds(train: DataFrame, spec: FeatureSpec, estimator, fold_col: str = "f
               parallelism: int = 8, deadline: float | None = None, name: str = "model"):
     """Fit one model per fold on the other folds. Returns (FoldModels, oof) where
     oof holds every training row with ``oof_prediction`` from the model that did
-    not see it. Returns None when the deadline passes before all folds finish."""
+    not see it. Returns None when the deadline passes before all folds finish.
+
+    The assembled training rows are persisted once and shared by the k fits."""
+    x = spec.assemble(train).persist(StorageLevel.MEMORY_AND_DISK)
+
     def fit(f):
         if deadline is not None and time.monotonic() > deadline:
             return None
-        return fit_one(estimator, spec, train.where(F.col(fold_col) != f))
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        models = list(pool.map(fit, range(k)))
-    if any(m is None for m in models):
-        return None
-    parts = []
-    for f, m in enumerate(models):
-        one = FoldModels(spec, [m], name)
-        parts.append(one.predict(train.where(F.col(fold_col) == f), "oof_prediction"))
-    oof = parts[0]
-    for p in parts[1:]:
-        oof = oof.unionByName(p)
+        return estimator.copy().fit(x.where(F.col(fold_col) != f))
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            models = list(pool.map(fit, range(k)))
+        if any(m is None for m in models):
+            return None
+        parts = []
+        for f, m in enumerate(models):
+            m = m.copy()
+            m.setPredictionCol("oof_prediction")
+            parts.append(m.transform(x.where(F.col(fold_col) == f)).select(*train.columns, "oof_prediction"))
+        oof = parts[0]
+        for p in parts[1:]:
+            oof = oof.unionByName(p)
+        # Later steps read the out-of-fold table many times (blending, second-level
+        # fits): materialise it once and cut the k-way lineage.
+        oof = oof.checkpoint(eager=True)
+    finally:
+        x.unpersist()
     return FoldModels(spec, models, name), oof
 
 
+def validation_errors(train: DataFrame, spec: FeatureSpec, estimators: list, label: str, fold_col: str,
+                      folds: list[int]) -> list[float]:
+    """Mean over ``folds`` of the validation MSE of each estimator fitted on the
+    other folds; the assembled rows are persisted once for all fits."""
+    x = spec.assemble(train).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        out = []
+        for est in estimators:
+            errs = []
+            for f in folds:
+                m = est.copy().fit(x.where(F.col(fold_col) != f))
+                errs.append(mse_of(m.transform(x.where(F.col(fold_col) == f)), label, "prediction"))
+            out.append(sum(errs) / len(errs))
+        return out
+    finally:
+        x.unpersist()
+
+
 def mse_of(df: DataFrame, label: str, prediction: str) -> float:
     return float(df.agg(F.avg(F.pow(F.col(label) - F.col(prediction), 2))).collect()[0][0])

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.scalars import nan_to_null
+from tabflow.operators.joins import checked_broadcast
 from tabflow.operators.quantiles import exact_quantiles
 
 MAX_ONE_HOT_VALUES = 1_000
@@ -40,6 +41,24 @@ def vocabulary(df: DataFrame, column: str, max_values: int = MAX_ONE_HOT_VALUES)
     return sorted(vals, key=lambda s: s.encode("utf-8"))
 
 
+def vocabularies_of(df: DataFrame, columns: list[str], max_values: int = MAX_ONE_HOT_VALUES) -> dict:
+    """{column: distinct non-null values in binary order} for several columns in one
+    job; fails if a column has more than ``max_values`` values."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v"))
+                                for c in columns]))
+    found = (df.select(pairs.alias("p")).select("p.c", "p.v").where(F.col("v").isNotNull()).distinct()
+             .limit(len(columns) * (max_values + 1)).collect())
+    out = {c: [] for c in columns}
+    for c, v in found:
+        out[c].append(v)
+    for c, vals in out.items():
+        if len(vals) > max_values:
+            raise ValueError(f"{c} has more than {max_values} distinct values; "
+                             "use target encoding for large vocabularies")
+        vals.sort(key=lambda s: s.encode("utf-8"))
+    return out
+
+
 def one_hot(df: DataFrame, columns: list[str], vocabularies: dict | None = None,
             max_values: int = MAX_ONE_HOT_VALUES) -> DataFrame:
     """Replace each of ``columns`` by one int 0/1 column per distinct value
@@ -49,9 +68,13 @@ def one_hot(df: DataFrame, columns: list[str], vocabularies: dict | None = None,
     encoding); otherwise they are read from ``df``.
     """
     keep = [F.col(c) for c in df.columns if c not in columns]
+    vocab = dict(vocabularies or {})
+    todo = [c for c in columns if c not in vocab]
+    if todo:
+        vocab.update(vocabularies_of(df, todo, max_values))
     new = []
     for c in columns:
-        vals = (vocabularies or {}).get(c) or vocabulary(df, c, max_values)
+        vals = vocab[c]
         for v, name in zip(vals, indicator_names(c, vals)):
             new.append(F.coalesce((F.col(c) == F.lit(v)).cast("int"), F.lit(0)).alias(name))
     return df.select(*keep, *new)
@@ -93,15 +116,14 @@ def encode_by_cardinality(df: DataFrame, columns: list[str], limit: int = 10) ->
     return small.unionByName(large)
 
 
-def target_encode_oof(df: DataFrame, category: str, target: str, fold_col: str,
-                      smoothing: float = 10.0, key: str = "flight_id", k: int | None = None) -> DataFrame:
-    """Out-of-fold smoothed target mean per row: (s + a * prior) / (m + a), where s
-    and m are the target sum and count of the row's category outside its fold.
+def target_encoding_stats(df: DataFrame, category: str, target: str, fold_col: str,
+                          smoothing: float = 10.0) -> tuple[DataFrame, float]:
+    """(stats, prior): stats holds one row per (category, fold) with the smoothed
+    mean ``te`` = (s + a * prior) / (m + a) of the target outside that fold, where
+    s and m are the target sum and count of the category in the other folds.
 
-    The category compares null-safely (NULL is its own category). Statistics are
-    one aggregation to (category, fold) sums, so a hot category is pre-aggregated;
-    the result joins back on (category, fold).
-    """
+    One aggregation to (category, fold) sums pre-aggregates a hot category; the
+    per-category totals are a second, much smaller aggregation of those sums."""
     y = nan_to_null(F.col(target))
     rows = df.where(y.isNotNull())
     prior = rows.agg(F.avg(y).alias("p")).collect()[0]["p"]
@@ -112,10 +134,27 @@ def target_encode_oof(df: DataFrame, category: str, target: str, fold_col: str,
         "__cat", "__fold",
         ((F.col("__ts") - F.col("__s") + F.lit(smoothing) * F.lit(prior))
          / (F.col("__tm") - F.col("__m") + F.lit(smoothing))).alias("te"))
-    joined = rows.join(stats, F.col(category).eqNullSafe(F.col("__cat")) & (F.col(fold_col) == F.col("__fold")), "left")
-    # A category seen only in the row's own fold has no outside rows: the prior.
-    return joined.select(*[rows[c] for c in rows.columns],
-                         F.coalesce(F.col("te"), F.lit(float(prior))).alias("te"))
+    return stats, prior
+
+
+def attach_target_encoding(df: DataFrame, stats: DataFrame, prior: float, category: str, fold_col: str,
+                           out_col: str = "te") -> DataFrame:
+    """Join ``target_encoding_stats`` output to ``df`` on (category, fold); a
+    category seen only in the row's own fold has no outside rows and gets the prior."""
+    joined = df.join(checked_broadcast(stats), F.col(category).eqNullSafe(F.col("__cat"))
+                     & (F.col(fold_col) == F.col("__fold")), "left")
+    return joined.select(*[df[c] for c in df.columns],
+                         F.coalesce(F.col("te"), F.lit(float(prior))).alias(out_col))
+
+
+def target_encode_oof(df: DataFrame, category: str, target: str, fold_col: str,
+                      smoothing: float = 10.0, key: str = "flight_id", k: int | None = None) -> DataFrame:
+    """Out-of-fold smoothed target mean per row with a target, as column ``te``
+    (see ``target_encoding_stats``). The category compares null-safely (NULL is
+    its own category)."""
+    rows = df.where(nan_to_null(F.col(target)).isNotNull())
+    stats, prior = target_encoding_stats(rows, category, target, fold_col, smoothing)
+    return attach_target_encoding(rows, stats, prior, category, fold_col)
 
 
 def quantile_edges(df: DataFrame, column: str, bins: int = 10) -> list[float]:

@@ -277,18 +277,25 @@ def score_encodings(spark: SparkSession, data_dir: str, drop_below: float = 0.00
     computed out of fold, so a category or bin never scores on its own labels.
     """
     f = kfold_assign(legs(spark, data_dir).where(F.col("Arr_Delay").isNotNull()), k, seed)
-    enc = f.select("flight_id", "fold", "Arr_Delay", *SCORED_NUMERIC, *SCORED_CATEGORIES)
+    # Every encoding's statistics come from this one materialised table and join
+    # back as small per-group tables, so the plan grows linearly with the number
+    # of encodings instead of nesting each step inside the next.
+    base = f.select("flight_id", "fold", "Arr_Delay", *SCORED_NUMERIC, *SCORED_CATEGORIES).checkpoint()
+    enc = base
     names = []
     for c in SCORED_NUMERIC:
-        enc = enc.withColumn(f"{c}__raw", F.col(c).cast("double"))
-        binned = E.quantile_bin(enc, c, 10, out_col=f"__bin_{c}")
-        te = E.target_encode_oof(binned, f"__bin_{c}", "Arr_Delay", "fold", 10.0)
-        enc = te.withColumnRenamed("te", f"{c}__binned").drop(f"__bin_{c}")
+        edges = E.quantile_edges(base, c, 10)
+        bins = E.quantile_bin(base, c, out_col="__bin", edges=edges)
+        stats, prior = E.target_encoding_stats(bins, "__bin", "Arr_Delay", "fold", 10.0)
+        enc = E.quantile_bin(enc.withColumn(f"{c}__raw", F.col(c).cast("double")), c, out_col="__bin",
+                             edges=edges)
+        enc = E.attach_target_encoding(enc, stats, prior, "__bin", "fold", f"{c}__binned").drop("__bin")
         names += [f"{c}__raw", f"{c}__binned"]
     for c in SCORED_CATEGORIES:
-        freq = enc.groupBy(c).agg(F.count(F.lit(1)).cast("double").alias(f"{c}__frequency"))
+        freq = base.groupBy(c).agg(F.count(F.lit(1)).cast("double").alias(f"{c}__frequency"))
         enc = attach(enc, freq, [c])
-        enc = E.target_encode_oof(enc, c, "Arr_Delay", "fold", 10.0).withColumnRenamed("te", f"{c}__target")
+        stats, prior = E.target_encoding_stats(base, c, "Arr_Delay", "fold", 10.0)
+        enc = E.attach_target_encoding(enc, stats, prior, c, "fold", f"{c}__target")
         names += [f"{c}__frequency", f"{c}__target"]
     r = {(a, b): v for a, b, v in corr_pairs(enc, ["Arr_Delay"] + names).where(
         F.col("col_a") == "Arr_Delay").collect()}

@@ -201,6 +201,7 @@ def stack_models(spark: SparkSession, data_dir: str, skip_conn: bool = True, see
         train2 = train2.join(oof.select(KEY, F.col("oof_prediction").alias(f"l1_{name}")), KEY)
         test2 = fm.predict(test2, f"l1_{name}")
         names.append(f"l1_{name}")
+    train2, test2 = train2.checkpoint(eager=True), test2.checkpoint(eager=True)
     cols = names + (t.features if skip_conn else [])
     spec2 = fit_feature_spec(train2, cols)
     lam, _ = choose_ridge_penalty(train2, spec2, LABEL, "fold", folds=[0, 1, 2])

@@ -26,7 +26,7 @@ from tabflow.functions.scalars import (column_diff, day_of_week, floor_at_zero,
                                        nan_to_null, parse_iso_date, time_label_order, valid_iso_date)
 from tabflow.operators.cleaning import (clip_columns, drop_columns, drop_null_rows, filter_isin,
                                         impute_median, numeric_columns)
-from tabflow.operators.joins import lookup_join
+from tabflow.operators.joins import checked_broadcast, lookup_join
 from tabflow.operators.encoding import one_hot
 from tabflow.operators.profiling import correlation_matrix as correlation_pairs
 from tabflow.operators.quantiles import exact_median_map
@@ -64,9 +64,12 @@ def join_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
     departure airport (columns suffixed _dep). ``flights.FlightDate`` is a date;
     weather ``time`` is compared as a date and kept as text."""
     w = weather.select(*WEATHER_COLUMNS, parse_iso_date(F.col("time")).alias("__day"))
-    arr = lookup_join(flights, w, ["Arr_Airport", "FlightDate"], ["airport_id", "__day"]).drop("__day")
+    w = checked_broadcast(w)   # one size check and one cached copy serve both joins
+    arr = lookup_join(flights, w, ["Arr_Airport", "FlightDate"], ["airport_id", "__day"],
+                      broadcast_max_rows=None).drop("__day")
     wd = w.select(*[F.col(c).alias(c + "_dep") for c in WEATHER_COLUMNS], F.col("__day").alias("__day_dep"))
-    return lookup_join(arr, wd, ["Dep_Airport", "FlightDate"], ["airport_id_dep", "__day_dep"]).drop("__day_dep")
+    return lookup_join(arr, wd, ["Dep_Airport", "FlightDate"], ["airport_id_dep", "__day_dep"],
+                       broadcast_max_rows=None).drop("__day_dep")
 
 
 def join_geo(flights: DataFrame, geo: DataFrame) -> DataFrame:

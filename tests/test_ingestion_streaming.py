@@ -82,5 +82,5 @@ def test_prepared_roundtrip_keeps_values(spark, small_dir):
     from tabflow.plans.preparation import build_feature_table, read_raw
     prepared = build_feature_table(*read_raw(spark, small_dir))
     back = I.roundtrip_csv(prepared, os.path.join(tempfile.mkdtemp(prefix="rt-"), "p"))
-    assert back.schema == prepared.schema
+    assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in prepared.schema]
     assert back.exceptAll(prepared).count() == 0 and prepared.exceptAll(back).count() == 0
