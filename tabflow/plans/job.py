@@ -57,7 +57,10 @@ def run_delay_job(spark: SparkSession, data_dir: str, out_dir: str, seed: int =
          ("rmsle_holdout", hold["rmsle"])], "metric string, value double")
     write_csv(metrics.coalesce(1), os.path.join(out_dir, "metrics"))
 
-    report = scored.select(*REPORT_COLUMNS, report_prediction(F.col("prediction")).alias("Predicted_Arr_Delay"))
+    # The model table holds every feature as double; the report restores the
+    # prepared table's integer leg order.
+    report = scored.select(*[F.col(c).cast("int").alias(c) if c == "Flight_Order" else F.col(c) for c in REPORT_COLUMNS],
+                           report_prediction(F.col("prediction")).alias("Predicted_Arr_Delay"))
     write_csv(report, os.path.join(out_dir, "predictions"))
     return report
 
