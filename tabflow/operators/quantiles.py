@@ -12,10 +12,12 @@ An interval that holds one distinct value, or at most ``EXACT_ROWS`` distinct
 values, is resolved exactly.
 
 ``grouped_quantiles`` (one value per group and probability): (group, value)
-counts are pre-aggregated, then a running count per group ordered by value finds
-the two order statistics around each rank. Work per group grows with its number
-of distinct values, not its rows, so a group holding a third of all rows of a
-measure in whole minutes stays small.
+counts are pre-aggregated, range-partitioned by (group, value) and checkpointed,
+so a group with many distinct values spans several partitions instead of one
+task. A running count inside each (group, partition) slice plus the slice's
+offset (the group's counts in earlier partitions, from a table of one row per
+group and partition) gives each value's global running count in its group, which
+locates the two order statistics around each rank.
 
 Both interpolate linearly between order statistics: position p * (n - 1) over the
 sorted non-null, non-NaN values (the median of 1, 2, 3, 10 is 2.5).
@@ -30,6 +32,8 @@ from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
 from tabflow.functions.scalars import nan_to_null
+from tabflow.operators.joins import checked_broadcast
+from tabflow.session import ensure_checkpoint_dir
 
 BUCKETS = 4096
 EXACT_ROWS = 20_000
@@ -172,10 +176,24 @@ def grouped_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     v = nan_to_null(F.col(value_col)).cast("double")
     counts = (df.select(*group_cols, v.alias("__v")).where(F.col("__v").isNotNull())
               .groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__c")))
-    w = Window.partitionBy(*group_cols).orderBy("__v")
-    ranked = (counts
-              .withColumn("__cum", F.sum("__c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("__n", F.sum("__c").over(Window.partitionBy(*group_cols))))
+    # Fix the range partitioning once: partition ids must mean the same slices in
+    # the running counts and in the offset table built from them.
+    ensure_checkpoint_dir(df.sparkSession)
+    sliced = (counts.repartitionByRange(*[F.col(g) for g in group_cols], F.col("__v"))
+              .withColumn("__pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    in_slice = Window.partitionBy(*group_cols, "__pid").orderBy("__v")
+    local = sliced.withColumn("__cum", F.sum("__c").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+    by_pid = Window.partitionBy(*group_cols).orderBy("__pid")
+    offsets = (sliced.groupBy(*group_cols, "__pid").agg(F.sum("__c").alias("__t"))
+               .withColumn("__off", F.coalesce(F.sum("__t").over(by_pid.rowsBetween(Window.unboundedPreceding, -1)),
+                                               F.lit(0)))
+               .withColumn("__n", F.sum("__t").over(Window.partitionBy(*group_cols)))
+               .select(*[F.col(g).alias(f"__g{i}") for i, g in enumerate(group_cols)], F.col("__pid").alias("__p"),
+                       "__off", "__n"))
+    cond = [F.col(g).eqNullSafe(F.col(f"__g{i}")) for i, g in enumerate(group_cols)] + [F.col("__pid") == F.col("__p")]
+    ranked = (local.join(checked_broadcast(offsets), cond)
+              .select(*group_cols, "__v", "__c", (F.col("__cum") + F.col("__off")).alias("__cum"), "__n"))
     aggs = []
     for name, p in probs.items():
         pos = F.lit(p) * (F.col("__n") - 1)

@@ -18,11 +18,12 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabflow.functions.scalars import hash_bits, md5_rank_key
+from tabflow.operators.ordering import add_row_index
 
 HASH_BITS = 60
 LEVEL_BITS = 12
@@ -125,7 +126,8 @@ def smallest_by_hash(df: DataFrame, key: str, seed, salt: str, k_of_n) -> DataFr
         return keyed.where(F.col(_B).isNotNull()).select(*cols)
     if th.take_t == th.count_t:
         return keyed.where(_below(th, key) | _at(th, key)).select(*cols)
-    part_copies = keyed.where(_at(th, key)).select(*cols).limit(th.take_t)
+    copies = add_row_index(keyed.where(_at(th, key)).select(*cols), "__copy")
+    part_copies = copies.where(F.col("__copy") <= F.lit(th.take_t)).select(*cols)
     return keyed.where(_below(th, key)).select(*cols).unionByName(part_copies)
 
 
@@ -159,12 +161,12 @@ def train_test_split(df: DataFrame, test_share: float = 0.3, seed: int = 42,
     if th.take_t == th.count_t:
         label = F.when(_below(th, key) | _at(th, key), F.lit("test")).otherwise(F.lit("train"))
         return keyed.select(*cols, label.alias(split_col))
-    # The boundary falls inside a group of identical copies: number those copies.
+    # The boundary falls inside a group of identical copies: number those copies
+    # (spread over partitions, however many there are) and take the first ones.
     rest = keyed.where(~_at(th, key)).select(
         *cols, F.when(_below(th, key), F.lit("test")).otherwise(F.lit("train")).alias(split_col))
-    rn = F.row_number().over(Window.partitionBy(key).orderBy(F.lit(1)))
-    copies = keyed.where(_at(th, key)).select(
-        *cols, F.when(rn <= th.take_t, F.lit("test")).otherwise(F.lit("train")).alias(split_col))
+    copies = add_row_index(keyed.where(_at(th, key)).select(*cols), "__copy").select(
+        *cols, F.when(F.col("__copy") <= F.lit(th.take_t), F.lit("test")).otherwise(F.lit("train")).alias(split_col))
     return rest.unionByName(copies)
 
 

@@ -147,3 +147,45 @@ def test_sample_is_exact_under_repartitioning(spark):
     finally:
         X.EXACT_BUCKET_ROWS = old
     assert a == c
+
+
+def test_grouped_quantiles_hot_group_spans_partitions(spark):
+    from tabflow.operators.quantiles import grouped_quantiles
+    import numpy as np
+
+    # One group holds most rows with many distinct values (it is split over several
+    # range partitions); small groups, a NULL group, repeated values and NaN ride along.
+    rows = [("hot", float(i % 997) + 0.25 * (i % 3)) for i in range(6000)]
+    rows += [("a", 1.0), ("a", 1.0), ("a", 5.0), ("b", 7.0), ("b", float("nan")), (None, 2.0), (None, 4.0),
+             ("c", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
+    got = {r["g"]: (r["med"], r["p90"]) for r in grouped_quantiles(df, ["g"], "v", {"med": 0.5, "p90": 0.9}).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        vals = [v for k, v in rows if k == g and v is not None and not math.isnan(v)]
+        if vals:
+            want[g] = (float(np.quantile(vals, 0.5)), float(np.quantile(vals, 0.9)))
+    assert set(got) == set(want)
+    for g, (m, p) in want.items():
+        assert got[g][0] == pytest.approx(m, rel=1e-12) and got[g][1] == pytest.approx(p, rel=1e-12)
+
+
+def test_boundary_inside_hot_copies(spark):
+    from tabflow.operators.sampling import sample_exact, train_test_split
+    # One record re-sent 3,000 times (spread over partitions) and 101 single records:
+    # the k-th row lands inside the copies for most shares.
+    rows = [(7, "copy")] * 3000 + [(1000 + i, f"v{i}") for i in range(101)]
+    df = spark.createDataFrame(rows, "flight_id long, v string").repartition(6)
+    n = len(rows)
+    for share in (0.1, 0.4, 0.9):
+        got = sample_exact(df, share)
+        assert got.count() == round(share * n)
+        copies = got.where("flight_id = 7").count()
+        if share == 0.4:
+            assert 0 < copies < 3000   # the boundary lies inside the copies
+        one = sample_exact(df.coalesce(1), share)
+        assert sorted(r[0] for r in got.select("flight_id").collect()) == sorted(
+            r[0] for r in one.select("flight_id").collect())
+        split = train_test_split(df, share)
+        assert split.count() == n
+        assert split.where("split = 'test'").count() == math.ceil(share * n)
