@@ -1,15 +1,18 @@
 """Exact interpolated quantiles without holding a column in one task.
 
-``exact_quantiles`` (whole columns): values are first pre-aggregated to
-(column, value, count) — a hot value collapses to one row — and kept on the
-cluster. Columns with at most ``EXACT_ROWS`` distinct values are finished by one
-exact ``percentile`` aggregation weighted by the counts. For the others each
-requested rank is then located by histogram refinement: every pass
+``exact_quantiles`` (whole columns): one aggregation gives each column's count,
+minimum, maximum and approximate number of distinct values. Columns with few
+distinct values (at most ``EXACT_ROWS`` / 2 by the estimate) are finished by
+Spark's exact ``percentile`` aggregate, whose per-task buffer is a map of
+distinct values combined map-side, so a hot value is one entry. Every other
+requested rank is located by histogram refinement on the raw column: each pass
 splits the current value interval of each rank into ``BUCKETS`` equal-width
-buckets, counts them in one distributed aggregation (only ``targets x BUCKETS``
-counts reach the driver) and narrows the interval to the bucket holding the rank.
-An interval that holds one distinct value, or at most ``EXACT_ROWS`` distinct
-values, is resolved exactly.
+buckets and counts them in one aggregation (partial aggregation keeps the
+shuffle at buckets x intervals rows, however many rows there are; only those
+counts reach the driver) and narrows the interval to the bucket holding the
+rank. An interval with one value, or at most ``EXACT_ROWS`` rows, is resolved by
+collecting its (value, count) pairs. A unique id column is thus never shuffled
+row by row.
 
 ``grouped_quantiles`` (one value per group and probability): (group, value)
 counts are pre-aggregated, range-partitioned by (group, value) and checkpointed,
@@ -29,7 +32,6 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
 
 from tabflow.functions.scalars import nan_to_null
 from tabflow.operators.joins import checked_broadcast
@@ -59,55 +61,68 @@ def _rank_targets(n: int, probs: list[float]):
     return out
 
 
+def _value(c: str) -> Column:
+    return nan_to_null(F.col(c)).cast("double")
+
+
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict:
     """{column: {"count", "min", "max", "quantiles": [value per prob]}}; quantiles
     are None for a column without values."""
-    spark = df.sparkSession
-    counts = value_counts(df, columns).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stats = {r["column_name"]: r for r in counts.groupBy("column_name").agg(
-            F.sum("cnt").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"),
-            F.count(F.lit(1)).alias("distinct")).collect()}
-        result = {}
-        # Columns with few distinct values: one exact aggregation over their counts.
-        small = [c for c in columns if c in stats and stats[c]["distinct"] <= EXACT_ROWS]
-        if small:
-            direct = (counts.where(F.col("column_name").isin(small)).groupBy("column_name")
-                      .agg(F.percentile("value", F.array(*[F.lit(float(p)) for p in probs]), F.col("cnt"))
-                           .alias("q")).collect())
-            for r in direct:
-                st = stats[r["column_name"]]
-                result[r["column_name"]] = {"count": int(st["n"]), "min": st["lo"], "max": st["hi"],
-                                            "quantiles": list(r["q"])}
-        # target state: [column, rank, lo, hi, below, value]
-        targets = {}
-        for c in columns:
-            if c in result:
-                continue
-            st = stats.get(c)
-            if st is None:
-                result[c] = {"count": 0, "min": None, "max": None, "quantiles": [None] * len(probs)}
-                continue
-            n = int(st["n"])
-            result[c] = {"count": n, "min": st["lo"], "max": st["hi"], "ranks": _rank_targets(n, probs)}
+    if not columns:
+        return {}
+    aggs = []
+    for i, c in enumerate(columns):
+        v = _value(c)
+        aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
+                 F.approx_count_distinct(v, 0.05).alias(f"d{i}")]
+    st = df.agg(*aggs).collect()[0]
+    result, small, targets = {}, [], {}
+    for i, c in enumerate(columns):
+        n = int(st[f"n{i}"])
+        result[c] = {"count": n, "min": st[f"lo{i}"], "max": st[f"hi{i}"]}
+        if n == 0:
+            result[c]["quantiles"] = [None] * len(probs)
+        elif st[f"d{i}"] <= EXACT_ROWS // 2:
+            small.append(c)
+        else:
+            result[c]["ranks"] = _rank_targets(n, probs)
             for lo_r, hi_r, _ in result[c]["ranks"]:
                 for r in (lo_r, hi_r):
-                    targets.setdefault((c, r), [c, r, st["lo"], st["hi"], 0, None])
-        if targets:
-            _resolve(spark, counts, targets)
-        for c in columns:
-            if "ranks" in result[c]:
-                qs = []
-                for lo_r, hi_r, w in result[c].pop("ranks"):
-                    a, b = targets[(c, lo_r)][5], targets[(c, hi_r)][5]
-                    qs.append(a + (b - a) * w if w else a)
-                result[c]["quantiles"] = qs
-        return result
-    finally:
-        counts.unpersist()
-
-
-def _resolve(spark, counts: DataFrame, targets: dict) -> None:
+                    # [column, rank, interval low, interval high, rows below the interval, value]
+                    targets.setdefault((c, r), [c, r, st[f"lo{i}"], st[f"hi{i}"], 0, None])
+    if small:
+        pa = F.array(*[F.lit(float(p)) for p in probs])
+        row = df.agg(*[F.percentile(_value(c), pa).alias(f"q{i}") for i, c in enumerate(small)]).collect()[0]
+        for i, c in enumerate(small):
+            result[c]["quantiles"] = list(row[f"q{i}"])
+    if targets:
+        _resolve(df, targets)
+    for c in columns:
+        if "ranks" in result[c]:
+            qs = []
+            for lo_r, hi_r, w in result[c].pop("ranks"):
+                a, b = targets[(c, lo_r)][5], targets[(c, hi_r)][5]
+                qs.append(a + (b - a) * w if w else a)
+            result[c]["quantiles"] = qs
+    return result
+
+
+def _interval_rows(df: DataFrame, intervals: list[tuple], with_bucket: bool) -> DataFrame:
+    """One row (iid, value[, b]) per row value falling inside each interval
+    (column, low, high); ``b`` is its equal-width bucket in [0, BUCKETS)."""
+    items = []
+    for i, (c, lo, hi) in enumerate(intervals):
+        v = _value(c)
+        fields = [F.lit(i).alias("iid"), v.alias("value")]
+        if with_bucket:
+            # Halves keep (v - lo) / (hi - lo) finite for bounds near the double range.
+            frac = (v * 0.5 - F.lit(lo * 0.5)) / F.lit(hi * 0.5 - lo * 0.5)
+            fields.append(F.least(F.floor(frac * BUCKETS), F.lit(BUCKETS - 1)).cast("int").alias("b"))
+        items.append(F.when(v.between(F.lit(lo), F.lit(hi)), F.struct(*fields)))
+    return (df.select(F.explode(F.array(*items)).alias("x")).where(F.col("x").isNotNull()).select("x.*"))
+
+
+def _resolve(df: DataFrame, targets: dict) -> None:
     while True:
         active = [t for t in targets.values() if t[5] is None]
         for t in active:
@@ -116,50 +131,44 @@ def _resolve(spark, counts: DataFrame, targets: dict) -> None:
         active = [t for t in active if t[5] is None]
         if not active:
             return
-        tdf = spark.createDataFrame(
-            [(i, t[0], float(t[2]), float(t[3])) for i, t in enumerate(active)],
-            "tid int, tcol string, tlo double, thi double")
-        joined = counts.join(F.broadcast(tdf), (F.col("column_name") == F.col("tcol"))
-                             & F.col("value").between(F.col("tlo"), F.col("thi")))
-        width = (F.col("thi") - F.col("tlo")) / F.lit(BUCKETS)
-        bucket = F.least(F.floor((F.col("value") - F.col("tlo")) / width), F.lit(BUCKETS - 1)).cast("int")
-        hist = joined.groupBy("tid", bucket.alias("b")).agg(
-            F.sum("cnt").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"),
-            F.count(F.lit(1)).alias("distinct")).collect()
-        by_t: dict = {}
+        # Targets sharing a column and interval share one histogram.
+        intervals = sorted({(t[0], float(t[2]), float(t[3])) for t in active})
+        index = {iv: i for i, iv in enumerate(intervals)}
+        hist = _interval_rows(df, intervals, True).groupBy("iid", "b").agg(
+            F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")).collect()
+        by_i: dict = {}
         for r in hist:
-            by_t.setdefault(r["tid"], []).append(r)
-        small = {}
-        for i, t in enumerate(active):
+            by_i.setdefault(r["iid"], []).append(r)
+        exact = {}
+        for t in active:
             need = t[1] - t[4]
             cum = 0
-            for r in sorted(by_t[i], key=lambda r: r["b"]):
+            for r in sorted(by_i[index[(t[0], float(t[2]), float(t[3]))]], key=lambda r: r["b"]):
                 if cum + r["n"] > need:
                     t[2], t[3], t[4] = r["lo"], r["hi"], t[4] + cum
                     if r["lo"] == r["hi"]:
                         t[5] = r["lo"]
-                    elif r["distinct"] <= EXACT_ROWS:
-                        small[i] = t
+                    elif r["n"] <= EXACT_ROWS:
+                        exact.setdefault((t[0], float(t[2]), float(t[3])), []).append(t)
                     break
                 cum += r["n"]
-        if small:
-            sdf = spark.createDataFrame(
-                [(i, t[0], float(t[2]), float(t[3])) for i, t in small.items()],
-                "tid int, tcol string, tlo double, thi double")
-            vals = (counts.join(F.broadcast(sdf), (F.col("column_name") == F.col("tcol"))
-                                & F.col("value").between(F.col("tlo"), F.col("thi")))
-                    .select("tid", "value", "cnt").collect())
+        if exact:
+            ivs = sorted(exact)
+            vals = (_interval_rows(df, ivs, False).groupBy("iid", "value").agg(F.count(F.lit(1)).alias("cnt"))
+                    .collect())
             per: dict = {}
             for r in vals:
-                per.setdefault(r["tid"], []).append((r["value"], r["cnt"]))
-            for i, t in small.items():
-                need = t[1] - t[4]
-                cum = 0
-                for v, c in sorted(per[i]):
-                    if cum + c > need:
-                        t[5] = v
-                        break
-                    cum += c
+                per.setdefault(r["iid"], []).append((r["value"], r["cnt"]))
+            for i, iv in enumerate(ivs):
+                pairs = sorted(per[i])
+                for t in exact[iv]:
+                    need = t[1] - t[4]
+                    cum = 0
+                    for v, c in pairs:
+                        if cum + c > need:
+                            t[5] = v
+                            break
+                        cum += c
 
 
 def exact_median_map(df: DataFrame, columns: list[str]) -> dict:

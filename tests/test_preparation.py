@@ -81,6 +81,30 @@ def test_median_interpolates(spark):
         Q.EXACT_ROWS = old
 
 
+def test_quantiles_refine_on_raw_rows(spark):
+    import numpy as np
+    from tabflow.operators import quantiles as Q
+    # A unique column, a skewed one with a hot value holding a third of the rows, a
+    # wide-range one, and a column of NULL and NaN only.
+    n = 3000
+    rows = [(float(i * 7919 % n), 5.0 if i % 3 == 0 else float(i) ** 1.5, (-1e300 if i % 2 else 1e300) / (i + 1),
+             float("nan") if i % 2 else None) for i in range(n)]
+    df = spark.createDataFrame(rows, "u double, hot double, wide double, empty double")
+    probs = [0.0, 0.1, 0.5, 0.9, 1.0]
+    old = Q.EXACT_ROWS
+    try:
+        for limit in (old, 4):
+            Q.EXACT_ROWS = limit
+            got = Q.exact_quantiles(df, ["u", "hot", "wide", "empty"], probs)
+            for j, c in enumerate(["u", "hot", "wide"]):
+                want = np.quantile(np.array([r[j] for r in rows]), probs)
+                assert got[c]["quantiles"] == pytest.approx(list(want), rel=1e-12)
+                assert got[c]["count"] == n
+            assert got["empty"] == {"count": 0, "min": None, "max": None, "quantiles": [None] * 5}
+    finally:
+        Q.EXACT_ROWS = old
+
+
 def test_weekday_monday_zero(spark):
     from pyspark.sql import functions as F
     from tabflow.functions.scalars import day_of_week
