@@ -1,12 +1,15 @@
 """Exact, seeded, partitioning-independent sampling, splitting and fold assignment.
 
 Rows are ranked by the md5 hex of ``'<seed>:<salt>:<key>'`` (ties by key). Taking
-the ``k`` smallest needs no global sort: a histogram of the first 16 hash bits
-(at most 4,096 counts, gathered to the driver) locates the bucket that holds the
-k-th row; the histogram is refined 12 bits at a time inside that bucket only
-until it holds at most ``EXACT_BUCKET_ROWS`` rows, whose distinct (hash, key)
-pairs with their counts are then gathered and ranked exactly. The final result is
-one filter on (hash prefix, hash, key). Each pass reads only the key column.
+the ``k`` smallest needs no global sort: a histogram of the first three hex
+digits of the hash (at most 4,096 counts, gathered to the driver; it also gives
+the row count) locates the bucket that holds the k-th row; the histogram is
+refined three digits at a time inside that bucket only until it holds at most
+``EXACT_BUCKET_ROWS`` rows, whose distinct (hash, key) pairs with their counts
+are then gathered and ranked exactly. Lower-case hex prefixes of equal length
+sort like the numbers they spell, so buckets are plain substrings of the hash.
+The final result is one filter on (hash prefix, hash, key). Each pass reads only
+the key column.
 
 Copies of one record share a key, hence a hash. If the k-th row falls inside a
 group of copies, only as many copies as needed are kept.
@@ -25,12 +28,11 @@ from pyspark.sql import types as T
 from tabflow.functions.scalars import hash_bits, md5_rank_key
 from tabflow.operators.ordering import add_row_index
 
-HASH_BITS = 60
-LEVEL_BITS = 12
+HASH_DIGITS = 32
+LEVEL_DIGITS = 3
 EXACT_BUCKET_ROWS = 10_000
 
 _H = "__rank_hash"
-_B = "__rank_bits"
 
 
 @dataclass
@@ -39,8 +41,8 @@ class Threshold:
 
     n: int                      # rows with a non-null key
     k: int                      # rows to take
-    level: int = 0              # prefix length in bits of the boundary bucket
-    bucket: int | None = None   # boundary bucket prefix
+    level: int = 0              # prefix length in hex digits of the boundary bucket
+    bucket: str | None = None   # boundary bucket prefix
     hash_t: str | None = None   # hash of the boundary record
     key_t: object = None        # key of the boundary record
     take_t: int = 0             # copies of the boundary record to take
@@ -58,26 +60,27 @@ def key_text_col(df: DataFrame, key: str) -> Column:
 
 def _keyed(df: DataFrame, key: str, seed, salt: str) -> DataFrame:
     h = md5_rank_key(seed, salt, key_text_col(df, key))
-    return df.withColumn(_H, h).withColumn(_B, hash_bits(F.col(_H)))
+    return df.withColumn(_H, h)
 
 
 def _prefix(level: int) -> Column:
-    return F.shiftright(F.col(_B), HASH_BITS - level)
+    return F.substring(F.col(_H), 1, level)
 
 
 def find_threshold(keyed: DataFrame, key: str, k_of_n) -> Threshold:
-    """Locate the k-th smallest (hash, key); ``k_of_n`` maps the row count to k."""
-    n = keyed.where(F.col(key).isNotNull()).count()
+    """Locate the k-th smallest (hash, key); ``k_of_n`` maps the row count to k.
+    The first histogram also gives the row count, so no separate count pass runs."""
+    hashed = keyed.select(_H).where(F.col(_H).isNotNull())
+    hist = _histogram(hashed, LEVEL_DIGITS)
+    n = sum(c for _, c in hist)
     th = Threshold(n=n, k=max(0, min(int(k_of_n(n)), n)))
     if th.k == 0 or th.k == n:
         return th
     level, bucket, need, c = 0, None, th.k, n
-    while c > EXACT_BUCKET_ROWS and level < HASH_BITS:
-        nxt = min(level + LEVEL_BITS, HASH_BITS)
-        part = keyed.select(_B).where(F.col(_B).isNotNull())
-        if bucket is not None:
-            part = part.where(_prefix(level) == F.lit(bucket))
-        hist = sorted((r[0], r[1]) for r in part.groupBy(_prefix(nxt).alias("p")).count().collect())
+    while c > EXACT_BUCKET_ROWS and level < HASH_DIGITS:
+        nxt = min(level + LEVEL_DIGITS, HASH_DIGITS)
+        if level > 0:
+            hist = _histogram(hashed.where(_prefix(level) == F.lit(bucket)), nxt)
         cum = 0
         for p, c in hist:
             if cum + c >= need:
@@ -86,7 +89,7 @@ def find_threshold(keyed: DataFrame, key: str, k_of_n) -> Threshold:
         need -= cum
         level, bucket = nxt, p
     th.level, th.bucket = level, bucket
-    cand = keyed.where(F.col(_B).isNotNull())
+    cand = keyed.where(F.col(_H).isNotNull())
     if bucket is not None:
         cand = cand.where(_prefix(level) == F.lit(bucket))
     rows = cand.groupBy(_H, key).count().collect()
@@ -100,6 +103,11 @@ def find_threshold(keyed: DataFrame, key: str, k_of_n) -> Threshold:
     return th
 
 
+def _histogram(hashed: DataFrame, digits: int) -> list[tuple]:
+    """Sorted (prefix, rows) over the first ``digits`` hex digits of the hash."""
+    return sorted((r[0], r[1]) for r in hashed.groupBy(_prefix(digits).alias("p")).count().collect())
+
+
 def _below(th: Threshold, key: str) -> Column:
     """Rows strictly before the boundary record."""
     before = (F.col(_H) < F.lit(th.hash_t)) | ((F.col(_H) == F.lit(th.hash_t)) & (F.col(key) < F.lit(th.key_t)))
@@ -123,7 +131,7 @@ def smallest_by_hash(df: DataFrame, key: str, seed, salt: str, k_of_n) -> DataFr
     if th.k == 0:
         return df.where(F.lit(False))
     if th.k == th.n:
-        return keyed.where(F.col(_B).isNotNull()).select(*cols)
+        return keyed.where(F.col(_H).isNotNull()).select(*cols)
     if th.take_t == th.count_t:
         return keyed.where(_below(th, key) | _at(th, key)).select(*cols)
     copies = add_row_index(keyed.where(_at(th, key)).select(*cols), "__copy")
@@ -156,7 +164,7 @@ def train_test_split(df: DataFrame, test_share: float = 0.3, seed: int = 42,
     th = find_threshold(keyed, key, lambda n: math.ceil(share * n))
     cols = df.columns
     if th.k == 0 or th.k == th.n:
-        label = F.when(F.col(_B).isNotNull() & F.lit(th.k > 0), F.lit("test")).otherwise(F.lit("train"))
+        label = F.when(F.col(_H).isNotNull() & F.lit(th.k > 0), F.lit("test")).otherwise(F.lit("train"))
         return keyed.select(*cols, label.alias(split_col))
     if th.take_t == th.count_t:
         label = F.when(_below(th, key) | _at(th, key), F.lit("test")).otherwise(F.lit("train"))
