@@ -1,7 +1,8 @@
 """Global ordering with positions, without a single-partition window.
 
 The rows are range-partitioned and sorted by ``order`` (Spark samples the keys to
-pick balanced ranges), then checkpointed so that partition contents are fixed.
+pick balanced ranges); each row's partition id and id inside the partition are
+written out with it, so they stay fixed.
 Each partition's row count (one number per partition) gives its offset, and a
 row's position is its partition's offset plus its index inside the partition.
 """
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.session import ensure_checkpoint_dir
+from tabflow.session import materialize
 
 _PID = "__pid"
 _MID = "__mid"
@@ -31,10 +32,8 @@ def add_row_index(df: DataFrame, out_col: str = "row_index") -> DataFrame:
 
 def _positions(ordered: DataFrame, columns: list[str], out_col: str) -> DataFrame:
     spark = ordered.sparkSession
-    ensure_checkpoint_dir(spark)
-    marked = (ordered.withColumn(_PID, F.spark_partition_id())
-              .withColumn(_MID, F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    marked = materialize(ordered.withColumn(_PID, F.spark_partition_id())
+                         .withColumn(_MID, F.monotonically_increasing_id()), "positions")
     counts = marked.groupBy(_PID).agg(F.count(F.lit(1)).alias("n"), F.min(_MID).alias("first")).collect()
     shifts, run = [], 0
     for r in sorted(counts, key=lambda r: r[_PID]):

@@ -15,7 +15,7 @@ collecting its (value, count) pairs. A unique id column is thus never shuffled
 row by row.
 
 ``grouped_quantiles`` (one value per group and probability): (group, value)
-counts are pre-aggregated, range-partitioned by (group, value) and checkpointed,
+counts are pre-aggregated, range-partitioned by (group, value) and written out,
 so a group with many distinct values spans several partitions instead of one
 task. A running count inside each (group, partition) slice plus the slice's
 offset (the group's counts in earlier partitions, from a table of one row per
@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.scalars import nan_to_null
 from tabflow.operators.joins import checked_broadcast
-from tabflow.session import ensure_checkpoint_dir
+from tabflow.session import materialize
 
 BUCKETS = 4096
 EXACT_ROWS = 20_000
@@ -187,10 +187,8 @@ def grouped_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
               .groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__c")))
     # Fix the range partitioning once: partition ids must mean the same slices in
     # the running counts and in the offset table built from them.
-    ensure_checkpoint_dir(df.sparkSession)
-    sliced = (counts.repartitionByRange(*[F.col(g) for g in group_cols], F.col("__v"))
-              .withColumn("__pid", F.spark_partition_id())
-              .checkpoint(eager=True))
+    sliced = materialize(counts.repartitionByRange(*[F.col(g) for g in group_cols], F.col("__v"))
+                         .withColumn("__pid", F.spark_partition_id()), "quantile_slices")
     in_slice = Window.partitionBy(*group_cols, "__pid").orderBy("__v")
     local = sliced.withColumn("__cum", F.sum("__c").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
     by_pid = Window.partitionBy(*group_cols).orderBy("__pid")

@@ -13,8 +13,9 @@ into the table the delay model trains on:
 
 The plan is one lazy DataFrame apart from a few small actions: the sample
 threshold histograms, the dimension size checks, the medians and the one-hot
-vocabulary. The joined sample is checkpointed once (it feeds the medians and
-everything after them), which also cuts the lineage for recovery.
+vocabulary. The joined sample is written once as parquet to the shared work
+folder (it feeds the medians and everything after them): the median passes read
+only its numeric columns, and the lineage is cut for recovery.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from tabflow.operators.profiling import correlation_matrix as correlation_pairs
 from tabflow.operators.quantiles import exact_median_map
 from tabflow.operators.sampling import sample_exact
 from tabflow.operators.sequence import add_group_count, add_sequence_features
-from tabflow.session import ensure_checkpoint_dir
+from tabflow.session import materialize
 from tabflow.sources.tables import FLIGHT_NUMERIC_COLUMNS, read_flights, read_geo, read_weather
 
 # Flight and airport columns the delay model does not use.
@@ -91,8 +92,7 @@ def build_feature_table(flights: DataFrame, weather: DataFrame, geo: DataFrame,
     joined = join_geo(join_weather(f, weather), geo)
     joined = drop_columns(joined, UNUSED_COLUMNS)
     if checkpoint:
-        ensure_checkpoint_dir(joined.sparkSession)
-        joined = joined.checkpoint(eager=True)
+        joined = materialize(joined, "joined_sample")
     filled = impute_median(joined, numeric_columns(joined))
     jfk = filter_isin(filled, "Dep_Airport", list(airports))
     jfk = jfk.withColumn("DepTime_order", time_label_order(F.col("DepTime_label")))

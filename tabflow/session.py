@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime re-planning, partition
 # coalescing and skew-join splitting), UTC session time, ANSI SQL semantics.
@@ -64,3 +64,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return base.replace("file:", "") if base.startswith("file:") else base
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as parquet to a fresh folder under the shared work folder and
+    read it back. This cuts the lineage (a lost executor recomputes nothing before
+    it), stores the rows compressed and columnar, and lets later passes read only
+    the columns they use."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
