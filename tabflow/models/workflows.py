@@ -142,19 +142,24 @@ def fit_folds(train: DataFrame, spec: FeatureSpec, estimator, fold_col: str = "f
 
 
 def validation_errors(train: DataFrame, spec: FeatureSpec, estimators: list, label: str, fold_col: str,
-                      folds: list[int]) -> list[float]:
+                      folds: list[int], parallelism: int = 8) -> list[float]:
     """Mean over ``folds`` of the validation MSE of each estimator fitted on the
-    other folds; the assembled rows are persisted once for all fits."""
+    other folds. The assembled rows are persisted once for all fits, and up to
+    ``parallelism`` (estimator, fold) fits run as concurrent Spark jobs; each fit
+    is independent, so the result does not depend on the order they finish in."""
     x = spec.assemble(train).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def error(pair):
+        est, f = pair
+        m = est.copy().fit(x.where(F.col(fold_col) != f))
+        return mse_of(m.transform(x.where(F.col(fold_col) == f)), label, "prediction")
+
     try:
-        out = []
-        for est in estimators:
-            errs = []
-            for f in folds:
-                m = est.copy().fit(x.where(F.col(fold_col) != f))
-                errs.append(mse_of(m.transform(x.where(F.col(fold_col) == f)), label, "prediction"))
-            out.append(sum(errs) / len(errs))
-        return out
+        pairs = [(est, f) for est in estimators for f in folds]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            errs = list(pool.map(error, pairs))
+        n = len(folds)
+        return [sum(errs[i * n:(i + 1) * n]) / n for i in range(len(estimators))]
     finally:
         x.unpersist()
 

@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabflow.functions.scalars import parse_iso_date, time_label_order
+from tabflow.functions.scalars import nan_to_null, parse_iso_date, time_label_order
 from tabflow.operators.joins import attach
 from tabflow.operators.ordering import add_global_position
+from tabflow.operators.quantiles import exact_quantiles, grouped_quantiles
 from tabflow.plans.features import DISTINCT_LEGS_SQL, legs
-from tabflow.sources.tables import read_flights, read_weather
+from tabflow.sources.tables import FLIGHT_NUMERIC_COLUMNS, read_flights, read_weather
 
 
 def airline_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,3 +166,71 @@ SELECT flight_id, Tail_Number, CAST(FlightDate AS DATE) AS FlightDate, DepTime_l
               WHEN 'Evening' THEN 3 END ASC NULLS LAST, flight_id) AS position
 FROM flight_legs
 """
+
+
+# Numeric flight inputs watched for drift (the id is not an input).
+DRIFT_COLUMNS = [c for c in FLIGHT_NUMERIC_COLUMNS if c != "flight_id"]
+
+
+def feature_table_drift(spark: SparkSession, data_dir: str, median_tolerance: float = 0.5,
+                        null_tolerance: float = 0.05) -> DataFrame:
+    """Month-by-month input drift of the numeric flight columns.
+
+    For every column and month of the flight date (NULL when the date is not
+    valid): legs, share of missing values and exact interpolated median, next to
+    the same column's share and median over all months and its interquartile
+    range. A month is flagged when its median moves from the overall median by
+    more than ``median_tolerance`` interquartile ranges (any move when the range
+    is 0), or its missing share differs by more than ``null_tolerance``.
+
+    The columns are unpivoted into (column, month, value); counts and shares are
+    one pre-aggregated group-by, monthly medians use ``grouped_quantiles`` (a busy
+    month of a many-valued column is spread over several tasks) and the overall
+    quartiles ``exact_quantiles``; only one small row per column reaches the
+    driver.
+    """
+    f = legs(spark, data_dir).withColumn("month", F.month(parse_iso_date(F.col("FlightDate"))).cast("int"))
+    cells = [F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(c)).cast("double").alias("value"))
+             for c in DRIFT_COLUMNS]
+    long = f.select("month", F.explode(F.array(*cells)).alias("x")).select("x.column_name", "month", "x.value")
+    missing = F.col("value").isNull().cast("double")
+    per = long.groupBy("column_name", "month").agg(F.count(F.lit(1)).alias("rows"),
+                                                   F.avg(missing).alias("null_share"))
+    medians = grouped_quantiles(long, ["column_name", "month"], "value", {"median": 0.5})
+    per = attach(per, medians, ["column_name", "month"])
+    q = exact_quantiles(f, DRIFT_COLUMNS, [0.25, 0.5, 0.75])
+    shares = f.agg(*[F.avg(nan_to_null(F.col(c)).isNull().cast("double")).alias(c) for c in DRIFT_COLUMNS]).collect()[0]
+    overall = spark.createDataFrame(
+        [(c, float(shares[c]), q[c]["quantiles"][1],
+          None if q[c]["quantiles"][0] is None else float(q[c]["quantiles"][2] - q[c]["quantiles"][0]))
+         for c in DRIFT_COLUMNS],
+        "column_name string, overall_null_share double, overall_median double, overall_iqr double")
+    out = per.join(F.broadcast(overall), "column_name")
+    moved = F.coalesce(F.abs(F.col("median") - F.col("overall_median"))
+                       > F.lit(median_tolerance) * F.col("overall_iqr"), F.lit(False))
+    shifted = F.abs(F.col("null_share") - F.col("overall_null_share")) > F.lit(null_tolerance)
+    return out.select("column_name", "month", "rows", "null_share", "median", "overall_null_share",
+                      "overall_median", "overall_iqr", (moved | shifted).alias("flagged"))
+
+
+_DRIFT_LONG_SQL = "\n  UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, month, CAST(CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE {c} END AS DOUBLE)"
+    f" AS value FROM m" for c in DRIFT_COLUMNS)
+
+FEATURE_TABLE_DRIFT_SQL = f"""
+WITH {DISTINCT_LEGS_SQL},
+m AS (SELECT *, CAST(month(CASE WHEN regexp_full_match(FlightDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                                THEN try_cast(FlightDate AS DATE) END) AS INTEGER) AS month FROM legs),
+long AS ({_DRIFT_LONG_SQL}),
+per AS (SELECT column_name, month, count(*) AS rows, avg(CASE WHEN value IS NULL THEN 1.0 ELSE 0.0 END) AS null_share,
+               quantile_cont(value, 0.5) AS median
+        FROM long GROUP BY 1, 2),
+tot AS (SELECT column_name, avg(CASE WHEN value IS NULL THEN 1.0 ELSE 0.0 END) AS overall_null_share,
+               quantile_cont(value, 0.5) AS overall_median,
+               quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS overall_iqr
+        FROM long GROUP BY 1)
+SELECT per.column_name, month, rows, null_share, median, overall_null_share, overall_median, overall_iqr,
+       coalesce(abs(median - overall_median) > 0.5 * overall_iqr, false)
+         OR abs(null_share - overall_null_share) > 0.05 AS flagged
+FROM per JOIN tot USING (column_name)
+"""
