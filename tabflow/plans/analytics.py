@@ -234,3 +234,59 @@ SELECT per.column_name, month, rows, null_share, median, overall_null_share, ove
          OR abs(null_share - overall_null_share) > 0.05 AS flagged
 FROM per JOIN tot USING (column_name)
 """
+
+
+def departure_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures per airport, time bucket and day against arrival delay: does a
+    crowded bucket delay its legs?
+
+    Per departure airport and time bucket: days with departures, legs, mean and
+    largest departures per day in that bucket, mean arrival delay, and the Pearson
+    correlation, over the bucket's legs with an arrival delay, between the number
+    of departures in the leg's own (airport, bucket, day) cell and the leg's
+    arrival delay (NULL when either side is constant or fewer than two legs have a
+    delay).
+
+    The legs are reduced to one row per (airport, bucket, day) cell holding its
+    count and delay sums; every statistic, the correlation included, is then a
+    sum over cells, so a hub's busiest bucket never gathers its legs in one task.
+    """
+    y = F.col("Arr_Delay")
+    cells = (legs(spark, data_dir).groupBy("Dep_Airport", "DepTime_label", "FlightDate")
+             .agg(F.count(F.lit(1)).cast("double").alias("n"), F.count(y).cast("double").alias("m"),
+                  F.sum(y).alias("sy"), F.sum(y * y).alias("syy")))
+    n, m, sy = F.col("n"), F.col("m"), F.col("sy")
+    per = cells.groupBy("Dep_Airport", "DepTime_label").agg(
+        F.count(F.lit(1)).alias("days"), F.sum("n").cast("bigint").alias("legs"),
+        F.max("n").cast("bigint").alias("max_departures"),
+        F.sum("m").alias("N"), F.sum(m * n).alias("Sx"), F.sum(m * n * n).alias("Sxx"),
+        F.sum(sy).alias("Sy"), F.sum("syy").alias("Syy"), F.sum(n * sy).alias("Sxy"))
+    N, Sx, Sy = F.col("N"), F.col("Sx"), F.col("Sy")
+    cov = N * F.col("Sxy") - Sx * Sy
+    vx = N * F.col("Sxx") - Sx * Sx
+    vy = N * F.col("Syy") - Sy * Sy
+    corr = F.when((N >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
+    return per.select("Dep_Airport", "DepTime_label", "days", "legs",
+                      (F.col("legs") / F.col("days")).alias("mean_departures"), "max_departures",
+                      F.when(N > 0, Sy / N).alias("mean_arr_delay"), corr.alias("congestion_delay_corr"))
+
+
+DEPARTURE_CONGESTION_SQL = f"""
+WITH {DISTINCT_LEGS_SQL},
+cells AS (SELECT Dep_Airport, DepTime_label, FlightDate, count(*) AS n
+          FROM legs GROUP BY ALL),
+per AS (SELECT Dep_Airport, DepTime_label, count(*) AS days, sum(n) AS legs, max(n) AS max_departures
+        FROM cells GROUP BY ALL),
+leg_level AS (SELECT l.Dep_Airport, l.DepTime_label, avg(l.Arr_Delay) AS mean_arr_delay,
+                     CASE WHEN count(l.Arr_Delay) >= 2 AND var_pop(c.n) FILTER (WHERE l.Arr_Delay IS NOT NULL) > 0
+                               AND var_pop(l.Arr_Delay) > 0
+                          THEN corr(c.n, l.Arr_Delay) END AS congestion_delay_corr
+              FROM legs l JOIN cells c
+                ON l.Dep_Airport = c.Dep_Airport AND l.DepTime_label IS NOT DISTINCT FROM c.DepTime_label
+               AND l.FlightDate = c.FlightDate
+              GROUP BY ALL)
+SELECT p.Dep_Airport, p.DepTime_label, p.days, p.legs, p.legs / p.days AS mean_departures, p.max_departures,
+       q.mean_arr_delay, q.congestion_delay_corr
+FROM per p JOIN leg_level q
+  ON p.Dep_Airport = q.Dep_Airport AND p.DepTime_label IS NOT DISTINCT FROM q.DepTime_label
+"""

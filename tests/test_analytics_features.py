@@ -12,6 +12,7 @@ from tests.frames import assert_same_rows, rows_of_duck
 SQL_BACKED = [
     (A.airline_delay_summary, A.AIRLINE_DELAY_SUMMARY_SQL),
     (A.feature_table_drift, A.FEATURE_TABLE_DRIFT_SQL),
+    (A.departure_congestion, A.DEPARTURE_CONGESTION_SQL),
     (A.route_delay_stats, A.ROUTE_DELAY_STATS_SQL),
     (A.wet_day_delay_by_airport, A.WET_DAY_DELAY_BY_AIRPORT_SQL),
     (A.approx_distinct_aircraft, A.APPROX_DISTINCT_AIRCRAFT_SQL),
