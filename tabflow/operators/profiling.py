@@ -40,7 +40,8 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
 
     Each partition computes its pairwise-complete co-moment matrices with NumPy
     (values centred on the column means, so large offsets such as ids lose no
-    precision); only one p x p set of sums per partition reaches the driver.
+    precision); the partitions' sums are added on the cluster and only one p x p
+    set of totals reaches the driver.
     """
     spark = df.sparkSession
     p = len(columns)
@@ -62,8 +63,17 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
                             "sxx": [sxx.ravel().tolist()], "sxy": [sxy.ravel().tolist()]})
 
     schema = "n array<double>, sx array<double>, sxx array<double>, sxy array<double>"
-    parts = clean.mapInPandas(moments, schema).collect()
-    tot = {k: sum((np.array(r[k]) for r in parts), np.zeros(p * p)).reshape(p, p) for k in ("n", "sx", "sxx", "sxy")}
+    # The per-partition sums are added on the cluster, entry by entry, so the
+    # driver receives p x p rows whatever the number of partitions.
+    keys = ("n", "sx", "sxx", "sxy")
+    cells = (clean.mapInPandas(moments, schema)
+             .select(F.posexplode(F.arrays_zip(*keys)).alias("pos", "v"))
+             .groupBy("pos").agg(*[F.sum(f"v.{k}").alias(k) for k in keys]).collect())
+    tot = {k: np.zeros(p * p) for k in keys}
+    for r in cells:
+        for k in keys:
+            tot[k][r["pos"]] = r[k]
+    tot = {k: v.reshape(p, p) for k, v in tot.items()}
     out = []
     for a in range(p):
         for b in range(p):
