@@ -72,22 +72,24 @@ def find_threshold(keyed: DataFrame, key: str, k_of_n) -> Threshold:
     The first histogram also gives the row count, so no separate count pass runs."""
     hashed = keyed.select(_H).where(F.col(_H).isNotNull())
     hist = _histogram(hashed, LEVEL_DIGITS)
-    n = sum(c for _, c in hist)
+    n = sum(h[1] for h in hist)
     th = Threshold(n=n, k=max(0, min(int(k_of_n(n)), n)))
     if th.k == 0 or th.k == n:
         return th
-    level, bucket, need, c = 0, None, th.k, n
-    while c > EXACT_BUCKET_ROWS and level < HASH_DIGITS:
+    level, bucket, need, c, one_hash = 0, None, th.k, n, False
+    # A bucket whose rows all share one hash (copies of one record) needs no
+    # further refinement, however many rows it holds.
+    while c > EXACT_BUCKET_ROWS and level < HASH_DIGITS and not one_hash:
         nxt = min(level + LEVEL_DIGITS, HASH_DIGITS)
         if level > 0:
             hist = _histogram(hashed.where(_prefix(level) == F.lit(bucket)), nxt)
         cum = 0
-        for p, c in hist:
+        for p, c, lo, hi in hist:
             if cum + c >= need:
                 break
             cum += c
         need -= cum
-        level, bucket = nxt, p
+        level, bucket, one_hash = nxt, p, lo == hi
     th.level, th.bucket = level, bucket
     cand = keyed.where(F.col(_H).isNotNull())
     if bucket is not None:
@@ -104,8 +106,10 @@ def find_threshold(keyed: DataFrame, key: str, k_of_n) -> Threshold:
 
 
 def _histogram(hashed: DataFrame, digits: int) -> list[tuple]:
-    """Sorted (prefix, rows) over the first ``digits`` hex digits of the hash."""
-    return sorted((r[0], r[1]) for r in hashed.groupBy(_prefix(digits).alias("p")).count().collect())
+    """Sorted (prefix, rows, smallest hash, largest hash) over the first ``digits``
+    hex digits of the hash."""
+    agg = hashed.groupBy(_prefix(digits).alias("p")).agg(F.count(F.lit(1)), F.min(_H), F.max(_H))
+    return sorted(tuple(r) for r in agg.collect())
 
 
 def _below(th: Threshold, key: str) -> Column:

@@ -172,8 +172,13 @@ def test_grouped_quantiles_hot_group_spans_partitions(spark):
         assert got[g][0] == pytest.approx(m, rel=1e-12) and got[g][1] == pytest.approx(p, rel=1e-12)
 
 
-def test_boundary_inside_hot_copies(spark):
+@pytest.mark.parametrize("bucket_rows", [10_000, 100])
+def test_boundary_inside_hot_copies(spark, bucket_rows, monkeypatch):
+    from tabflow.operators import sampling as X
     from tabflow.operators.sampling import sample_exact, train_test_split
+    # With 100 rows per exact bucket the copies' bucket is too large to finish
+    # directly, and refinement stops because all its rows share one hash.
+    monkeypatch.setattr(X, "EXACT_BUCKET_ROWS", bucket_rows)
     # One record re-sent 3,000 times (spread over partitions) and 101 single records:
     # the k-th row lands inside the copies for most shares.
     rows = [(7, "copy")] * 3000 + [(1000 + i, f"v{i}") for i in range(101)]
