@@ -117,3 +117,26 @@ def test_bad_date_fails_with_count(spark):
                                "flight_id long, FlightDate string")
     with pytest.raises(ValueError, match="2 value"):
         P.parse_dates_checked(df)
+
+
+def test_sequence_hot_groups_match_window(spark, monkeypatch):
+    from tabflow.operators import sequence as S
+    # A record copied 25 times, distinct legs with NULL / NaN values, a second
+    # aircraft-day, and legs without an aircraft (made-up rows for the test).
+    rows = [(10, "N1", "2023-01-01", 1, 7.0)] * 25
+    rows += [(11, "N1", "2023-01-01", 0, 3.0), (12, "N1", "2023-01-01", 2, None), (13, "N1", "2023-01-01", None, 5.0),
+             (14, "N1", "2023-01-01", 2, float("nan")), (15, "N1", "2023-01-01", 3, 1.5), (15, "N1", "2023-01-01", 3, 1.5),
+             (20, "N2", "2023-01-02", 1, 4.0), (21, "N2", "2023-01-02", 1, 2.0), (22, None, "2023-01-02", 1, 9.0)]
+    df = spark.createDataFrame(rows, "flight_id long, Tail_Number string, FlightDate string, DepTime_order int, "
+                                     "Delay_LastAircraft double").repartition(5)
+
+    def result(**kw):
+        out = S.add_sequence_features(df, **kw).collect()
+        return sorted((tuple("nan" if isinstance(x, float) and x != x else x for x in r) for r in out),
+                      key=lambda t: tuple((x is None, str(x)) for x in t))
+
+    want = result(hot_group_rows=10 ** 9)
+    monkeypatch.setattr(S, "COPY_CHUNK", 4)
+    got = result(hot_group_rows=3)
+    assert got == want
+    assert len(got) == len(rows)
