@@ -34,12 +34,12 @@ IN_ORDER = 0.7      # share of a passage's words found in order
 ANSWER = 0.6        # the same for its last quarter
 COMMON = 0.1        # words in a larger share of the documents carry no weight
 BLOCK_ITEMS = 5_000
-_PLAIN = bytes(32 if chr(c) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else ord(chr(c).lower()) if c < 128 else c for c in range(256))
+_PLAIN = bytes(32 if chr(c) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else c for c in range(256))
 
 
 def plain_words(text: bytes | None) -> list[bytes]:
-    """Words in ASCII lower case, without ASCII punctuation."""
-    return (text or b"").translate(_PLAIN).split()
+    """Words in lower case, without ASCII punctuation."""
+    return (text or b"").decode().lower().encode().translate(_PLAIN).split()
 
 
 def common_words(a: list[bytes], b: list[bytes]) -> int:
