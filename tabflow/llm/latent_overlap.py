@@ -17,6 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ IN_ORDER = 0.7      # share of a passage's words found in order
 ANSWER = 0.6        # the same for its last quarter
 COMMON = 0.1        # words in a larger share of the documents carry no weight
 BLOCK_ITEMS = 5_000
+PIECE = 4_096       # windows compared at once
 _PLAIN = bytes(32 if chr(c) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else c for c in range(256))
 
 
@@ -42,25 +44,36 @@ def plain_words(text: bytes | None) -> list[bytes]:
     return (text or b"").decode().lower().encode().translate(_PLAIN).split()
 
 
-def common_words(a: list[bytes], b: list[bytes]) -> int:
-    """Length of the longest common subsequence, with one bit per word of ``a``."""
-    places: dict[bytes, int] = {}
-    for i, w in enumerate(a):
-        places[w] = places.get(w, 0) | 1 << i
-    full = (1 << len(a)) - 1
-    free = full
-    for w in b:
-        if w in places:
-            hit = free & places[w]
-            free = (free + hit | free - hit) & full
-    return len(a) - free.bit_count()
+class WordOrder:
+    """A passage's words, ready for comparing with many texts."""
+
+    def __init__(self, words: list[bytes]):
+        self.size = len(words)
+        self.places: dict[bytes, int] = {}
+        for i, w in enumerate(words):
+            self.places[w] = self.places.get(w, 0) | 1 << i
+        self.known = frozenset(words)
+
+    def most(self, text: list[bytes]) -> int:
+        """How many of the words occur in ``text`` in any order."""
+        return sum(self.places[w].bit_count() for w in self.known.intersection(text))
+
+    def common(self, text: list[bytes]) -> int:
+        """Length of the longest common subsequence, with one bit per word of the passage."""
+        places, full = self.places, (1 << self.size) - 1
+        free = full
+        for w in text:
+            if w in places:
+                hit = free & places[w]
+                free = (free + hit | free - hit) & full
+        return self.size - free.bit_count()
 
 
 @dataclass
 class LatentSpace:
     """Benchmark passages and what it takes to compare windows with them."""
     items: list[int]
-    passages: list[list[bytes]]
+    passages: list[tuple[WordOrder, WordOrder]]  # whole, and the last quarter
     terms: dict[bytes, int]
     vectors: np.ndarray   # terms x dimensions, weighted
     targets: np.ndarray   # dimensions x passages, of length 1
@@ -123,33 +136,45 @@ def latent_space(docs: DataFrame, benchmark: DataFrame, dimensions: int = DIMENS
     targets = np.stack([vectors[[terms[w] for w in p]].sum(0) for p in passages], axis=1)
     targets /= np.maximum(np.linalg.norm(targets, axis=0), 1e-9)
     common = {w for w, s in zip(terms, share) if s > COMMON}
-    return LatentSpace([r["item_id"] for r in found], passages, {w: i for w, i in terms.items() if w not in common}, vectors, targets)
+    orders = [(WordOrder(p), WordOrder(p[-max(3, len(p) // 4):])) for p in passages]
+    return LatentSpace([r["item_id"] for r in found], orders, {w: i for w, i in terms.items() if w not in common}, vectors, targets)
+
+
+def candidates(ids: np.ndarray, space: LatentSpace) -> Iterator[tuple[int, int]]:
+    """Window and passage of each pair that points the same way. ``ids`` holds the terms of all halves
+    (halves x ``HALF``, -1 for other words); window i is the halves i and i + 1."""
+    for begin in range(0, len(ids) - 1, PIECE):
+        part = ids[begin:begin + PIECE + 1].ravel()
+        at = np.flatnonzero(part >= 0)
+        if not len(at):
+            continue
+        sums = np.zeros((len(part) // HALF, space.vectors.shape[1]), np.float32)
+        filled, starts = np.unique(at // HALF, return_index=True)
+        sums[filled] = np.add.reduceat(space.vectors[part[at]], starts, axis=0)
+        windows = sums[:-1] + sums[1:]
+        length = np.maximum(np.linalg.norm(windows, axis=1), 1e-6)
+        window, passage = np.nonzero(windows @ space.targets > COSINE * length[:, None])
+        yield from zip((window + begin).tolist(), passage.tolist())
 
 
 def overlaps(texts: list[bytes | None], space: LatentSpace) -> list[list[dict]]:
     """For each text the benchmark items in it, with the best share of words in order."""
     documents = [plain_words(t) for t in texts]
-    halves = [len(d) // HALF + 1 for d in documents]
-    first = np.cumsum([0, *halves])
-    find = space.terms.get
-    ids = np.concatenate([np.array([find(w, -1) for w in d] + [-1] * (n * HALF - len(d)), np.int64) for d, n in zip(documents, halves)])
-    at = np.flatnonzero(ids >= 0)
+    halves = [len(d) // HALF + 2 for d in documents]  # one at least is blank, so that no window joins two texts
+    owner, first = np.repeat(np.arange(len(texts)), halves).tolist(), np.cumsum([0, *halves]).tolist()
+    ids = np.full(first[-1] * HALF, -1, np.int32)
+    for words, begin in zip(documents, first):
+        ids[begin * HALF:begin * HALF + len(words)] = list(map(space.terms.get, words, repeat(-1)))
     found: list[dict[int, float]] = [{} for _ in texts]
-    if len(at):
-        filled, starts = np.unique(at // HALF, return_index=True)
-        sums = np.zeros((first[-1] + 1, space.vectors.shape[1]), np.float32)
-        sums[filled] = np.add.reduceat(space.vectors[ids[at]], starts, axis=0)
-        windows = sums[:-1] + sums[1:]
-        length = np.linalg.norm(windows, axis=1)
-        window, passage = np.nonzero(windows @ space.targets > COSINE * np.maximum(length, 1e-6)[:, None])
-        for w, p in zip(window.tolist(), passage.tolist()):
-            d = int(np.searchsorted(first, w, "right")) - 1
-            wanted, begin = space.passages[p], (w - first[d]) * HALF
-            here = documents[d][max(0, begin - PASSAGE):begin + 2 * HALF + PASSAGE]
-            share = common_words(wanted, here) / len(wanted)
-            tail = wanted[-max(3, len(wanted) // 4):]
-            if share >= IN_ORDER and common_words(tail, here) >= ANSWER * len(tail):
-                found[d][space.items[p]] = max(share, found[d].get(space.items[p], 0))
+    for window, p in candidates(ids.reshape(-1, HALF), space):
+        d = owner[window]
+        (whole, tail), begin = space.passages[p], (window - first[d]) * HALF
+        here = documents[d][max(0, begin - HALF):begin + 3 * HALF]
+        if whole.most(here) < IN_ORDER * whole.size:
+            continue
+        share = whole.common(here) / whole.size
+        if share >= IN_ORDER and tail.common(here) >= ANSWER * tail.size:
+            found[d][space.items[p]] = max(share, found[d].get(space.items[p], 0))
     return [[{"item_id": i, "in_order": s} for i, s in sorted(f.items())] for f in found]
 
 
