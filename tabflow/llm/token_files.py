@@ -19,6 +19,7 @@ nothing that a reader would pick up.
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
@@ -37,27 +38,35 @@ from tabflow.session import materialize
 
 SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 128
-CACHED_CHUNKS = 1_000_000
+CACHED_CHUNKS = 500_000
 MARK = "\x01"
+_WORD_END = re.compile(rb"([a-z])([!-/:-@\[-`{-~])")
 PARTS = "part long, sequences string, documents string, n_documents long, n_tokens long"
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
 
 class ChunkEncoder:
-    """Encodes texts, running the tokenizer once per distinct white-space-separated chunk.
+    """Encodes texts, running the tokenizer once per distinct chunk: a word, or what follows it up
+    to the next white space.
 
-    A tokenizer that drops white space encodes every chunk on its own, so a text's ids
-    are its chunks' ids in order. Tokenizers for which ``"a b"`` and its like do not
-    split that way encode whole texts instead."""
+    A tokenizer that drops white space and case and parts words from punctuation encodes every
+    chunk on its own, so a text's ids are its chunks' ids in order. Tokenizers for which some
+    sample texts do not split that way encode whole texts instead."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.cache: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}  # the cache before; chunks still in use move on from it
         ids = lambda t: self.tokenizer.encode(t, add_special_tokens=False).ids
         self.mark = ids(MARK)
         self.by_chunk = len(self.mark) == 1 and all(
-            ids(t) == [i for c in t.split() for i in ids(c)] for t in ("a b", " a  B.\n", "it's\ta\r\n\n1 2", "\x0b\x0c é"))
+            ids(t) == [i for c in self._chunks(t.encode()) for i in ids(c.decode())]
+            for t in ("a b", " a  B.\n", "It's a'x\ta\r\n\n1 2", "\x0b\x0c éa,Bb!!.c é.", "Ab-cd_e9.#f (g) <h>"))
+
+    @staticmethod
+    def _chunks(text: bytes | None) -> list[bytes]:
+        return _WORD_END.sub(rb"\1 \2", (text or b"").lower()).split()
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -82,10 +91,13 @@ class ChunkEncoder:
         """The ids of each text as bytes of ``dtype``; null is encoded as the empty text."""
         if not self.by_chunk:
             return self._ids([(t or b"").decode() for t in texts])
-        chunks = [(t or b"").split() for t in texts]
+        chunks = [self._chunks(t) for t in texts]
         if len(self.cache) > CACHED_CHUNKS:
-            self.cache.clear()
-        self._learn(list(set().union(*chunks).difference(self.cache)))
+            self.older, self.cache = self.cache, {}
+        new = set().union(*chunks).difference(self.cache)
+        again = new.intersection(self.older)
+        self.cache.update(zip(again, map(self.older.__getitem__, again)))
+        self._learn(list(new - again))
         return [b"".join(map(self.cache.__getitem__, c)) for c in chunks]
 
 
