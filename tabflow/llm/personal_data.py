@@ -1,7 +1,7 @@
 """Personal data in texts: fixed patterns, joined by a semi-Markov conditional random field.
 
 The patterns find well-formed e-mail addresses, IP addresses, card and phone numbers. The
-random field looks at the places around digits and @ signs and finds looser spellings.
+random field looks at the places around digits and @ signs, spelled out or not, and finds looser spellings.
 Features describe whole spans (digit groups, checksums, cue words before), and dynamic
 programming over spans of bounded length chooses boundaries and kinds together."""
 
@@ -25,7 +25,7 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_ANCHOR = re.compile(r"[0-9@]")
+_ANCHOR = re.compile(r"[0-9@]|[(\[]at[)\]]", re.I)
 _TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|\s|.", re.S)
 REACH = 32        # characters around an anchor that its window holds
 SPAN_TOKENS = 16  # longest span
@@ -85,7 +85,7 @@ def span_features(text: str, start: int, end: int) -> list[int]:
 
 def candidates(text: str, start: int, end: int) -> tuple[int, list[tuple[int, int, int, int]]]:
     """The number of tokens of a window, and its candidate spans as (first token, token after the
-    last, start, end): they begin and end at whole words or numbers and hold a digit or @."""
+    last, start, end): they begin and end at whole words or numbers and hold a digit or an @ sign."""
     tokens = [m.span() for m in _TOKEN.finditer(text, start, end)]
     joins = lambda i: 0 < i < len(text) and text[i - 1].isalnum() and text[i].isalnum()
     spans = []
@@ -94,7 +94,7 @@ def candidates(text: str, start: int, end: int) -> tuple[int, list[tuple[int, in
             continue
         anchored = False
         for j, (c, b) in enumerate(tokens[i:i + SPAN_TOKENS], i + 1):
-            anchored |= text[c] == "@" or text[c].isdigit()
+            anchored |= text[c] in "@0123456789" or text[c - 1:c] in ("(", "[") and text[c:b].lower() == "at"
             if anchored and text[b - 1].isalnum() and not joins(b):
                 spans.append((i, j, a, b))
     return len(tokens), spans
@@ -179,7 +179,7 @@ def training_texts(count: int = 160, seed: int = 5) -> list[tuple[str, dict[tupl
     def personal(kind: int) -> str:
         if kind == 0:
             at, dot = rng.choice([("@", "."), ("@", "."), (" @ ", "."), ("(at)", "."), ("[at]", "[dot]")])
-            return f"{word()}{rng.choice(['.', '_', ''])}{number(2)}{at}{word()}{dot}{rng.choice(['com', 'org', 'de'])}"
+            return f"{word()}{rng.choice(['.', '_', ''])}{rng.choice([number(2), word()])}{at}{word()}{dot}{rng.choice(['com', 'org', 'de'])}"
         if kind == 1:
             return rng.choice([".", ".", "[.]", " dot "]).join(str(rng.randint(1, 255)) for _ in range(4))
         if kind == 2:

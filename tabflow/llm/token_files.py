@@ -38,7 +38,7 @@ from tabflow.session import materialize
 
 SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 128
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 300_000
 MARK = "\x01"
 _WORD_END = re.compile(rb"([a-z])([!-/:-@\[-`{-~])")
 PARTS = "part long, sequences string, documents string, n_documents long, n_tokens long"
@@ -50,11 +50,13 @@ class ChunkEncoder:
     to the next white space.
 
     A tokenizer that drops white space and case and parts words from punctuation encodes every
-    chunk on its own, so a text's ids are its chunks' ids in order. Tokenizers for which some
-    sample texts do not split that way encode whole texts instead."""
+    chunk on its own, so a text's ids are its chunks' ids in order. Texts that spell out a special
+    token are encoded whole, as are all texts for a tokenizer that treats some sample texts
+    differently."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.cache: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}  # the cache before; chunks still in use move on from it
@@ -64,9 +66,9 @@ class ChunkEncoder:
             ids(t) == [i for c in self._chunks(t.encode()) for i in ids(c.decode())]
             for t in ("a b", " a  B.\n", "It's a'x\ta\r\n\n1 2", "\x0b\x0c éa,Bb!!.c é.", "Ab-cd_e9.#f (g) <h>"))
 
-    @staticmethod
-    def _chunks(text: bytes | None) -> list[bytes]:
-        return _WORD_END.sub(rb"\1 \2", (text or b"").lower()).split()
+    def _chunks(self, text: bytes | None) -> list[bytes] | None:
+        lower = (text or b"").lower()
+        return None if any(t in lower for t in self.special) else _WORD_END.sub(rb"\1 \2", lower).split()
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -94,11 +96,11 @@ class ChunkEncoder:
         chunks = [self._chunks(t) for t in texts]
         if len(self.cache) > CACHED_CHUNKS:
             self.older, self.cache = self.cache, {}
-        new = set().union(*chunks).difference(self.cache)
+        new = set().union(*filter(None, chunks)).difference(self.cache)
         again = new.intersection(self.older)
         self.cache.update(zip(again, map(self.older.__getitem__, again)))
         self._learn(list(new - again))
-        return [b"".join(map(self.cache.__getitem__, c)) for c in chunks]
+        return [self._ids([t.decode()])[0] if c is None else b"".join(map(self.cache.__getitem__, c)) for t, c in zip(texts, chunks)]
 
 
 class _PartWriter:
