@@ -18,6 +18,8 @@ from tabflow.llm.texts import read_table
 from tabflow.llm.token_files import read_token_documents, write_token_files
 from tabflow.session import materialize, work_dir
 
+CACHED_CHUNKS = 200_000  # Python workers keep memory of the stages before
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects."""
@@ -52,7 +54,8 @@ def file_order(docs: DataFrame) -> list[str | Column]:
 def token_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Writes the documents as token files, in the order of the mix; returns each one's place there."""
     folder = work_dir(spark, "token-files")
-    return read_token_documents(spark, folder, write_token_files(docs, tokenizer_path(), folder, END_ID, file_order(docs)))
+    parts = write_token_files(docs, tokenizer_path(), folder, END_ID, file_order(docs), cached_chunks=CACHED_CHUNKS)
+    return read_token_documents(spark, folder, parts)
 
 
 STAGES = [

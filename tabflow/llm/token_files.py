@@ -23,6 +23,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ from tabflow.session import materialize
 
 SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 128
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 1_000_000  # about 120 bytes each, and as many again of the cache before
 MARK = "\x01"
 _WORD_END = re.compile(rb"([a-z])([!-/:-@\[-`{-~])")
 PARTS = "part long, sequences string, documents string, n_documents long, n_tokens long"
@@ -54,7 +55,8 @@ class ChunkEncoder:
     token are encoded whole, as are all texts for a tokenizer that treats some sample texts
     differently."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached_chunks: int = CACHED_CHUNKS):
+        self.limit = cached_chunks
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
@@ -94,7 +96,7 @@ class ChunkEncoder:
         if not self.by_chunk:
             return self._ids([(t or b"").decode() for t in texts])
         chunks = [self._chunks(t) for t in texts]
-        if len(self.cache) > CACHED_CHUNKS:
+        if len(self.cache) > self.limit:
             self.older, self.cache = self.cache, {}
         new = set().union(*filter(None, chunks)).difference(self.cache)
         again = new.intersection(self.older)
@@ -153,12 +155,14 @@ class _PartWriter:
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int,
-                      order: Sequence[str | Column] = ("doc_id",), length: int = SEQUENCE_LENGTH) -> DataFrame:
+                      order: Sequence[str | Column] = ("doc_id",), length: int = SEQUENCE_LENGTH,
+                      cached_chunks: int = CACHED_CHUNKS) -> DataFrame:
     """Encode every text of ``docs`` (null as the empty text), append ``end_id`` to each
     document and write them in ``order``. Returns the table of parts (see ``PARTS``),
     in order of ``part``; an empty table gives no parts.
 
-    ``folder`` is a path or URI that all executors share."""
+    ``folder`` is a path or URI that all executors share. ``cached_chunks`` trades a Python worker's
+    memory for speed."""
     keys = [F.col(c) if isinstance(c, str) else c for c in order]
     rows = docs.select(F.col("doc_id").cast(LongType()), F.col("text").cast("string"),
                        *[k.alias(f"__order{i}") for i, k in enumerate(keys)])
@@ -169,7 +173,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
         part, writer, encoder = TaskContext.get().partitionId(), None, None
         for batch in batches:
             for rows in slices(batch, 1):
-                encoder = encoder or shared_encoder(tokenizer_path)
+                encoder = encoder or shared_encoder(tokenizer_path, cached_chunks)
                 writer = writer or _PartWriter(folder, part, encoder.dtype, length)
                 end = np.array([end_id], encoder.dtype).tobytes()
                 writer.add(rows.column(0), [t + end for t in encoder.encode(rows.column(1).cast(pa.binary()).to_pylist())])
@@ -180,14 +184,10 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     return materialize(rows.mapInArrow(run, PARTS), "token-parts")
 
 
-_ENCODERS: dict[str, ChunkEncoder] = {}
-
-
-def shared_encoder(path: str) -> ChunkEncoder:
+@cache
+def shared_encoder(path: str, cached_chunks: int) -> ChunkEncoder:
     """The encoder of this Python worker: its cache lives on from task to task."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = ChunkEncoder(path)
-    return _ENCODERS[path]
+    return ChunkEncoder(path, cached_chunks)
 
 
 def _part_documents(folder: str, sequences: str, documents: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
