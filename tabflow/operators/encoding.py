@@ -13,8 +13,6 @@ from tabflow.functions.scalars import nan_to_null
 from tabflow.operators.joins import checked_broadcast
 from tabflow.operators.quantiles import exact_quantiles
 
-MAX_ONE_HOT_VALUES = 1_000
-
 
 def indicator_names(column: str, values: list[str]) -> list[str]:
     """Column names ``<column>_<value>`` for values sorted in binary order, every
@@ -31,36 +29,21 @@ def indicator_names(column: str, values: list[str]) -> list[str]:
     return names
 
 
-def vocabulary(df: DataFrame, column: str, max_values: int = MAX_ONE_HOT_VALUES) -> list[str]:
-    """Distinct non-null values of ``column`` in binary order; fails beyond ``max_values``."""
-    vals = [r[0] for r in df.where(F.col(column).isNotNull()).select(column).distinct()
-            .limit(max_values + 1).collect()]
-    if len(vals) > max_values:
-        raise ValueError(f"{column} has more than {max_values} distinct values; "
-                         "use target encoding for large vocabularies")
-    return sorted(vals, key=lambda s: s.encode("utf-8"))
-
-
-def vocabularies_of(df: DataFrame, columns: list[str], max_values: int = MAX_ONE_HOT_VALUES) -> dict:
+def vocabularies_of(df: DataFrame, columns: list[str]) -> dict:
     """{column: distinct non-null values in binary order} for several columns in one
-    job; fails if a column has more than ``max_values`` values."""
+    job. Each value becomes a column, so the driver lists them all."""
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v"))
                                 for c in columns]))
-    found = (df.select(pairs.alias("p")).select("p.c", "p.v").where(F.col("v").isNotNull()).distinct()
-             .limit(len(columns) * (max_values + 1)).collect())
+    found = (df.select(pairs.alias("p")).select("p.c", "p.v").where(F.col("v").isNotNull()).distinct().collect())
     out = {c: [] for c in columns}
     for c, v in found:
         out[c].append(v)
-    for c, vals in out.items():
-        if len(vals) > max_values:
-            raise ValueError(f"{c} has more than {max_values} distinct values; "
-                             "use target encoding for large vocabularies")
+    for vals in out.values():
         vals.sort(key=lambda s: s.encode("utf-8"))
     return out
 
 
-def one_hot(df: DataFrame, columns: list[str], vocabularies: dict | None = None,
-            max_values: int = MAX_ONE_HOT_VALUES) -> DataFrame:
+def one_hot(df: DataFrame, columns: list[str], vocabularies: dict | None = None) -> DataFrame:
     """Replace each of ``columns`` by one int 0/1 column per distinct value
     (exact comparison), appended after the other columns; NULL gives all zeros.
 
@@ -71,7 +54,7 @@ def one_hot(df: DataFrame, columns: list[str], vocabularies: dict | None = None,
     vocab = dict(vocabularies or {})
     todo = [c for c in columns if c not in vocab]
     if todo:
-        vocab.update(vocabularies_of(df, todo, max_values))
+        vocab.update(vocabularies_of(df, todo))
     new = []
     for c in columns:
         vals = vocab[c]

@@ -83,8 +83,8 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
                 cov = tot["sxy"][a, b] - tot["sx"][a, b] * tot["sx"][b, a] / n
                 va = tot["sxx"][a, b] - tot["sx"][a, b] ** 2 / n
                 vb = tot["sxx"][b, a] - tot["sx"][b, a] ** 2 / n
-                tol = 1e-12 * n
-                if va > tol * max(1.0, tot["sxx"][a, b] / n) and vb > tol * max(1.0, tot["sxx"][b, a] / n):
+                # What rounding leaves of a constant column's variance is relative to its squares.
+                if va > 1e-12 * tot["sxx"][a, b] and vb > 1e-12 * tot["sxx"][b, a]:
                     r = float(max(-1.0, min(1.0, cov / np.sqrt(va * vb))))
             out.append((columns[a], columns[b], r))
     return spark.createDataFrame(out, "col_a string, col_b string, r double")

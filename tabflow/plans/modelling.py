@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
+from pyspark.ml import regression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,7 +112,18 @@ class DelayEnsemble:
 
     members: list            # FoldModels, in the order fitted
     weights: dict            # member name -> weight
-    oof: DataFrame           # training rows with one oof column per member and the blend
+    oof: DataFrame | None    # training rows with one oof column per member and the blend
+
+    def save(self, path: str) -> None:
+        """Keep the fitted fold models, feature specs and weights in the folder ``path``."""
+        spark = SparkSession.active()
+        for m in self.members:
+            for i, model in enumerate(m.models):
+                model.write().overwrite().save(f"{path}/{m.name}/{i}")
+        about = [(m.name, i, len(m.models), self.weights[m.name], type(m.models[0]).__name__, m.spec.columns,
+                  {c: float(v) for c, v in m.spec.fills.items() if v is not None}) for i, m in enumerate(self.members)]
+        spark.createDataFrame(about, "name string, position int, folds int, weight double, kind string, "
+                              "columns array<string>, fills map<string, double>").coalesce(1).write.mode("overwrite").parquet(f"{path}/members")
 
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
         x = df
@@ -121,11 +133,19 @@ class DelayEnsemble:
         return x.select(*df.columns, expr.alias(out))
 
 
+def load_ensemble(spark: SparkSession, path: str) -> DelayEnsemble:
+    """An ensemble that ``save`` has kept, for scoring new rows; it has no training rows."""
+    about = sorted(spark.read.parquet(f"{path}/members").collect(), key=lambda r: r["position"])
+    load = lambda r, i: getattr(regression, r["kind"]).load(f"{path}/{r['name']}/{i}")
+    members = [FoldModels(FeatureSpec(r["columns"], r["fills"]), [load(r, i) for i in range(r["folds"])], r["name"]) for r in about]
+    return DelayEnsemble(members, {r["name"]: r["weight"] for r in about}, None)
+
+
 LEARNERS = ("ridge", "forest", "gbt")
 
 
 def fit_ensemble(train: DataFrame, features: list, minutes: float = 10.0, seed: int = 42, k: int = 8,
-                 fold_col: str = "fold", learners=("ridge", "forest")) -> DelayEnsemble:
+                 fold_col: str = "fold", learners=("ridge", "forest"), parallelism: int = 8) -> DelayEnsemble:
     """Fit ``learners`` in order (from ``LEARNERS``): the first always finishes, the
     others only while time remains. The members' out-of-fold predictions fix
     nonnegative blend weights (each 0 or at least 0.05)."""
@@ -137,17 +157,14 @@ def fit_ensemble(train: DataFrame, features: list, minutes: float = 10.0, seed:
     plan = [(name, make[name]()) for name in learners]
     members, oof = [], train
     for i, (name, est) in enumerate(plan):
-        res = fit_folds(train, spec, est, fold_col, k, deadline=None if i == 0 else deadline, name=name)
+        res = fit_folds(oof, spec, est, fold_col, k, parallelism, None if i == 0 else deadline, name)
         if res is None:
             break
-        fm, o = res
-        fm.name = name
-        members.append(fm)
-        oof = oof.join(o.select(KEY, F.col("oof_prediction").alias(f"__{name}")), KEY)
+        members.append(res[0])
+        oof = res[1].withColumnRenamed("oof_prediction", f"__{name}")  # the same rows, one column more
         if time.monotonic() > deadline:
             break
     names = [f"__{m.name}" for m in members]
-    oof = oof.checkpoint(eager=True)
     w = blend_weights(oof, LABEL, names) if len(names) > 1 else {names[0]: 1.0}
     return DelayEnsemble(members, {n[2:]: v for n, v in w.items()}, oof)
 
@@ -162,8 +179,9 @@ def fit_delay_ensemble(spark: SparkSession, data_dir: str, minutes: float = 10.0
 # ---- search, nesting, stacking ------------------------------------------------------------------
 
 def tune_params(spark: SparkSession, data_dir: str, mode: str = "holdout", max_trials: int = 350,
-                max_seconds: float = 3600.0, seed: int = 42) -> DataFrame:
-    """One row per hyperparameter trial of the boosted-tree model, best flagged."""
+                max_seconds: float = 60.0, seed: int = 42) -> DataFrame:
+    """One row per hyperparameter trial of the boosted-tree model, best flagged. More seconds
+    try more of the settings."""
     t = model_table(spark, data_dir, seed)
     spec = fit_feature_spec(t.train, t.features)
     trials, best, _ = tune(t.train, spec, LABEL, mode, "fold", 8, max_trials, max_seconds, seed)
@@ -171,7 +189,7 @@ def tune_params(spark: SparkSession, data_dir: str, mode: str = "holdout", max_t
     return spark.createDataFrame(rows, "trial int, params string, val_mse double, best boolean")
 
 
-def nested_cv(spark: SparkSession, data_dir: str, outer_k: int = 10, inner_k: int = 3, seed: int = 42) -> DataFrame:
+def nested_cv(spark: SparkSession, data_dir: str, outer_k: int = 10, inner_k: int = 10, seed: int = 42) -> DataFrame:
     """Outer-fold error of ridge regression whose penalty is chosen by inner folds
     drawn inside each outer fold's remaining rows."""
     t = build_model_table(build_feature_table(*read_raw(spark, data_dir), seed=seed), seed, outer_k)
@@ -197,14 +215,14 @@ def stack_models(spark: SparkSession, data_dir: str, skip_conn: bool = True, see
     level1 = [("ridge", ridge(0.01, LABEL)), ("forest", forest(40, 8, seed, LABEL))]
     train2, test2, names = t.train, t.test, []
     for name, est in level1:
-        fm, oof = fit_folds(t.train, spec, est, "fold", 8, name=name)
-        train2 = train2.join(oof.select(KEY, F.col("oof_prediction").alias(f"l1_{name}")), KEY)
+        fm, oof = fit_folds(train2, spec, est, "fold", 8, name=name)
+        train2 = oof.withColumnRenamed("oof_prediction", f"l1_{name}")
         test2 = fm.predict(test2, f"l1_{name}")
         names.append(f"l1_{name}")
-    train2, test2 = train2.checkpoint(eager=True), test2.checkpoint(eager=True)
+    test2 = test2.checkpoint(eager=True)
     cols = names + (t.features if skip_conn else [])
     spec2 = fit_feature_spec(train2, cols)
-    lam, _ = choose_ridge_penalty(train2, spec2, LABEL, "fold", folds=[0, 1, 2])
+    lam, _ = choose_ridge_penalty(train2, spec2, LABEL, "fold", folds=list(range(8)))
     model = fit_one(ridge(lam, LABEL), spec2, train2)
     return FoldModels(spec2, [model]).predict(test2).select(KEY, "prediction")
 

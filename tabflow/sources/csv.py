@@ -18,7 +18,10 @@ from pyspark.sql import types as T
 NA_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
              "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "false"}
+# Quoted fields may hold line breaks, so one task reads a file from start to end; white space at
+# either end of a field belongs to it.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:

@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tabflow.sources.csv import read_csv
+
 FLIGHT_LEGS_SCHEMA = T.StructType([
     T.StructField("flight_id", T.LongType()),
     T.StructField("FlightDate", T.StringType()),
@@ -72,8 +74,11 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the raw tables from ``data_dir`` with its declared schema."""
+def read_table(spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet") -> DataFrame:
+    """Read one of the raw tables from ``data_dir`` with its declared schema: Parquet, or for
+    ``file_format`` "csv" the headed CSV file or folder ``<name>.csv``."""
+    if file_format == "csv":
+        return read_csv(spark, os.path.join(data_dir, f"{name}.csv"), SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

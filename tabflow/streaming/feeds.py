@@ -32,8 +32,7 @@ from tabflow.sources.tables import FLIGHT_LEGS_SCHEMA, table_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-UPSERT_COLUMNS = ["flight_id", "FlightDate", "Airline", "Tail_Number", "Dep_Airport", "Arr_Airport", "Dep_Delay",
-                  "Arr_Delay", "Delay_LastAircraft"]
+UPSERT_COLUMNS = FLIGHT_LEGS_SCHEMA.fieldNames()
 DEPARTURES_SCHEMA = T.StructType([
     T.StructField("Dep_Airport", T.StringType()), T.StructField("FlightDate", T.DateType()),
     T.StructField("departures", T.LongType()), T.StructField("delayed", T.LongType())])
@@ -103,7 +102,7 @@ def run_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
 
 
 def upsert_schema() -> T.StructType:
-    return T.StructType([FLIGHT_LEGS_SCHEMA[c] for c in UPSERT_COLUMNS])
+    return FLIGHT_LEGS_SCHEMA
 
 
 def stream_daily_departures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +129,4 @@ def stream_upsert_flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(upsert_schema()).parquet(target).select(*UPSERT_COLUMNS)
 
 
-STREAM_UPSERT_FLIGHT_LEGS_SQL = """
-SELECT DISTINCT flight_id, FlightDate, Airline, Tail_Number, Dep_Airport, Arr_Airport, Dep_Delay, Arr_Delay,
-       Delay_LastAircraft
-FROM flight_legs
-"""
+STREAM_UPSERT_FLIGHT_LEGS_SQL = "SELECT DISTINCT * FROM flight_legs"
