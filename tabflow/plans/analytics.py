@@ -24,7 +24,7 @@ from tabflow.sources.tables import FLIGHT_NUMERIC_COLUMNS, read_flights, read_we
 def airline_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legs, cancellations, mean arrival delay and on-time share per airline
     (names grouped ignoring case and surrounding spaces)."""
-    f = legs(spark, data_dir)
+    f = legs(spark, data_dir, "Airline", "Arr_Delay")
     y = F.col("Arr_Delay")
     return (f.groupBy(F.lower(F.trim(F.col("Airline"))).alias("airline"))
             .agg(F.count(F.lit(1)).alias("legs"),
@@ -44,7 +44,7 @@ FROM legs GROUP BY 1
 
 def route_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legs, mean and maximum arrival delay and late share per route."""
-    f = legs(spark, data_dir)
+    f = legs(spark, data_dir, "Dep_Airport", "Arr_Airport", "Arr_Delay")
     y = F.col("Arr_Delay")
     return (f.groupBy("Dep_Airport", "Arr_Airport")
             .agg(F.count(F.lit(1)).alias("legs"), F.avg(y).alias("mean_arr_delay"),
@@ -63,7 +63,7 @@ FROM legs GROUP BY 1, 2
 
 def wet_day_delay_by_airport(spark: SparkSession, data_dir: str, wet_mm: float = 5.0) -> DataFrame:
     """Mean departure delay on wet, dry and unknown-weather days per departure airport."""
-    f = legs(spark, data_dir).withColumn("__d", parse_iso_date(F.col("FlightDate")))
+    f = legs(spark, data_dir, "FlightDate", "Dep_Airport", "Dep_Delay").withColumn("__d", parse_iso_date(F.col("FlightDate")))
     w = read_weather(spark, data_dir)
     # One precipitation per airport-day, so repeated reports never multiply legs.
     day_prcp = (w.groupBy(F.col("airport_id").alias("Dep_Airport"), parse_iso_date(F.col("time")).alias("__d"))
@@ -93,7 +93,7 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     """Approximate median, 90th and 99th percentile of arrival delay per departure
     airport; each value is an observed delay whose rank is within n / accuracy of
     the exact rank."""
-    f = legs(spark, data_dir).where(F.col("Arr_Delay").isNotNull())
+    f = legs(spark, data_dir, "Dep_Airport", "Arr_Delay").where(F.col("Arr_Delay").isNotNull())
     q = F.percentile_approx("Arr_Delay", [0.5, 0.9, 0.99], accuracy)
     return (f.groupBy("Dep_Airport").agg(F.count(F.lit(1)).alias("n"), q.alias("__q"))
             .select("Dep_Airport", "n", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p90"),

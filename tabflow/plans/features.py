@@ -22,16 +22,13 @@ CROSS_COLUMNS = ["Airline", "DepTime_label", "Dep_Airport", "Arr_Airport"]
 CARDINALITY_COLUMNS = ["Airline", "DepTime_label", "Dep_Airport", "Arr_Airport", "Tail_Number"]
 
 
-def distinct_legs(df: DataFrame, key: str = "flight_id") -> DataFrame:
-    """One row per record: re-sent copies (equal rows sharing ``key``) collapse.
-    An aggregation on the key, so copies are combined map-side."""
-    return df.dropDuplicates([key])
-
-
-def legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flight legs, copies collapsed, NaN delays as NULL."""
-    f = distinct_legs(read_flights(spark, data_dir))
-    return f.withColumns({c: nan_to_null(F.col(c)) for c in DOUBLE_COLUMNS})
+def legs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Flight legs with flight_id and ``columns`` (all, if none are named), NaN delays as NULL.
+    Re-sent copies collapse: equal ids are equal records, so distinct rows of the columns in use
+    are distinct legs, found by a hash aggregation that reads no other column."""
+    f = read_flights(spark, data_dir)
+    f = (f.select("flight_id", *columns) if columns else f).distinct()
+    return f.withColumns({c: nan_to_null(F.col(c)) for c in DOUBLE_COLUMNS if c in f.columns})
 
 
 DISTINCT_LEGS_SQL = """legs AS (
@@ -172,7 +169,7 @@ FROM r JOIN cf ON r.c IS NOT DISTINCT FROM cf.c AND r.fold = cf.fold
 
 def quantile_bin(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Equal-frequency bin of the previous-aircraft delay of every leg."""
-    f = legs(spark, data_dir).select("flight_id", "Delay_LastAircraft")
+    f = legs(spark, data_dir, "Delay_LastAircraft")
     return E.quantile_bin(f, "Delay_LastAircraft", bins)
 
 
@@ -189,7 +186,7 @@ FROM legs, q
 
 def quantile_transform(spark: SparkSession, data_dir: str, output: str = "uniform") -> DataFrame:
     """Arrival delay mapped to its empirical rank share (or a normal score)."""
-    f = legs(spark, data_dir).select("flight_id", "Arr_Delay")
+    f = legs(spark, data_dir, "Arr_Delay")
     return E.quantile_transform(f, "Arr_Delay", output).select("flight_id", "q")
 
 
@@ -197,7 +194,7 @@ def quantile_transform(spark: SparkSession, data_dir: str, output: str = "unifor
 
 def group_delta_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delay minus the median arrival delay of the leg's airline."""
-    f = legs(spark, data_dir).select("flight_id", "Airline", "Arr_Delay")
+    f = legs(spark, data_dir, "Airline", "Arr_Delay")
     return G.group_delta_median(f, "Airline", "Arr_Delay").select("flight_id", "Airline", "group_median", "delta")
 
 
@@ -211,7 +208,7 @@ FROM legs l LEFT JOIN g ON l.Airline IS NOT DISTINCT FROM g.Airline
 
 def group_delta_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delay minus the mean arrival delay of the departure airport."""
-    f = legs(spark, data_dir).select("flight_id", "Dep_Airport", "Arr_Delay")
+    f = legs(spark, data_dir, "Dep_Airport", "Arr_Delay")
     return G.group_delta_mean(f, "Dep_Airport", "Arr_Delay").select("flight_id", "Dep_Airport", "group_mean", "delta")
 
 
@@ -225,7 +222,7 @@ FROM legs l LEFT JOIN g ON l.Dep_Airport IS NOT DISTINCT FROM g.Dep_Airport
 
 def group_min_max_std(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum, maximum and standard deviation of arrival delay per departure airport."""
-    f = legs(spark, data_dir).select("flight_id", "Dep_Airport", "Arr_Delay")
+    f = legs(spark, data_dir, "Dep_Airport", "Arr_Delay")
     return G.group_min_max_std(f, "Dep_Airport", "Arr_Delay").select(
         "flight_id", "Dep_Airport", "group_min", "group_max", "group_std")
 
@@ -242,7 +239,7 @@ FROM legs l LEFT JOIN g ON l.Dep_Airport IS NOT DISTINCT FROM g.Dep_Airport
 
 def group_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most common departure time label per airline and whether each leg has it."""
-    f = legs(spark, data_dir).select("flight_id", "Airline", "DepTime_label")
+    f = legs(spark, data_dir, "Airline", "DepTime_label")
     return G.group_mode(f, "Airline", "DepTime_label").select("flight_id", "Airline", "group_mode", "is_mode")
 
 

@@ -10,6 +10,7 @@ from tabflow.models.tuning import ridge_errors
 from tabflow.models.workflows import FeatureSpec, ridge, validation_errors
 from tabflow.operators.encoding import one_hot
 from tabflow.operators.profiling import correlation_matrix
+from tabflow.plans.analytics import airline_delay_summary
 from tabflow.plans.modelling import fit_ensemble, load_ensemble
 from tabflow.sources.csv import read_csv, write_csv
 from tabflow.sources.ingest import upsert_by_key
@@ -45,6 +46,11 @@ def test_correlation_of_columns_in_small_units(spark):
     assert found["a", "same"] is None and found["same", "same"] is None
 
 
+def test_copies_collapse_without_sorting(spark, small_dir, capsys):
+    airline_delay_summary(spark, small_dir).explain()
+    assert "HashAggregate" in (plan := capsys.readouterr().out) and "SortAggregate" not in plan
+
+
 def test_every_category_gets_a_column(spark):
     table = spark.range(1200).select("id", F.concat(F.lit("v"), "id").alias("c"))
     wide = one_hot(table, ["c"])
