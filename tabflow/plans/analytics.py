@@ -18,7 +18,7 @@ from tabflow.operators.joins import attach
 from tabflow.operators.ordering import add_global_position
 from tabflow.operators.quantiles import exact_quantiles, grouped_quantiles
 from tabflow.plans.features import DISTINCT_LEGS_SQL, legs
-from tabflow.sources.tables import FLIGHT_NUMERIC_COLUMNS, read_flights, read_weather
+from tabflow.sources.tables import FLIGHT_NUMERIC_COLUMNS, read_flights, read_table, read_weather
 
 
 def airline_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,3 +290,60 @@ SELECT p.Dep_Airport, p.DepTime_label, p.days, p.legs, p.legs / p.days AS mean_d
 FROM per p JOIN leg_level q
   ON p.Dep_Airport = q.Dep_Airport AND p.DepTime_label IS NOT DISTINCT FROM q.DepTime_label
 """
+
+
+DELAY_CAUSES = {"carrier": "Delay_Carrier", "weather": "Delay_Weather", "nas": "Delay_NAS", "security": "Delay_Security",
+                "last_aircraft": "Delay_LastAircraft"}
+
+
+def delay_cause_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes, delayed legs and share of all minutes per airline, month and reported cause.
+    Missing and negative minutes count as 0. Causes are summed side by side and become
+    rows only after the aggregation."""
+    f = legs(spark, data_dir, "Airline", "FlightDate", *DELAY_CAUSES.values())
+    minutes = {k: F.greatest(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)) for k, c in DELAY_CAUSES.items()}
+    sums = f.groupBy(F.lower(F.trim("Airline")).alias("airline"), F.substring("FlightDate", 1, 7).alias("month")).agg(
+        *[F.struct(F.lit(k).alias("cause"), F.sum(m).alias("minutes"), F.count(F.when(m > 0, 1)).alias("legs")).alias(k) for k, m in minutes.items()])
+    total = sum((F.col(f"{k}.minutes") for k in DELAY_CAUSES), F.lit(0.0))
+    return (sums.select("airline", "month", total.alias("total"), F.explode(F.array(*DELAY_CAUSES)).alias("c"))
+            .select("airline", "month", "c.cause", "c.minutes", "c.legs", F.when(F.col("total") > 0, F.col("c.minutes") / F.col("total")).alias("share")))
+
+
+DELAY_CAUSE_SHARES_SQL = f"""
+WITH {DISTINCT_LEGS_SQL}, causes AS (
+  SELECT lower(trim(Airline)) AS airline, substr(FlightDate, 1, 7) AS month, unnest([
+    {{'cause': 'carrier', 'm': CAST(Delay_Carrier AS DOUBLE)}}, {{'cause': 'weather', 'm': CAST(Delay_Weather AS DOUBLE)}},
+    {{'cause': 'nas', 'm': CAST(Delay_NAS AS DOUBLE)}}, {{'cause': 'security', 'm': CAST(Delay_Security AS DOUBLE)}},
+    {{'cause': 'last_aircraft', 'm': Delay_LastAircraft}}]) AS c FROM legs),
+sums AS (SELECT airline, month, c.cause AS cause, sum(greatest(coalesce(c.m, 0), 0)) AS minutes,
+                count(*) FILTER (WHERE c.m > 0) AS legs FROM causes GROUP BY ALL)
+SELECT *, minutes / nullif(sum(minutes) OVER (PARTITION BY airline, month), 0) AS share FROM sums
+"""
+
+
+def reference_match_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per departure airport, the legs without a match in the airport or weather tables.
+    Legs are counted per route and day first, so the joins see one row for each."""
+    day = parse_iso_date(F.col("FlightDate")).alias("day")
+    cells = legs(spark, data_dir, "Dep_Airport", "Arr_Airport", "FlightDate").groupBy("Dep_Airport", "Arr_Airport", day).agg(F.count("*").alias("n"))
+    weather = read_weather(spark, data_dir).select("airport_id", parse_iso_date(F.col("time")).alias("day")).distinct()
+    geo = read_table(spark, data_dir, "airport_geo").select(F.col("IATA_CODE").alias("Dep_Airport"), F.lit(True).alias("geo")).distinct()
+    for side in ("Dep_Airport", "Arr_Airport"):
+        cells = cells.join(weather.select(F.col("airport_id").alias(side), "day", F.lit(True).alias(f"{side}_day")), [side, "day"], "left")
+    cells = cells.join(geo, "Dep_Airport", "left")
+    gone = [F.col(c).isNull() for c in ("geo", "Dep_Airport_day", "Arr_Airport_day")]
+    count = lambda c, name: F.sum(F.when(c, F.col("n")).otherwise(0)).alias(name)
+    return (cells.groupBy("Dep_Airport").agg(
+        F.sum("n").alias("legs"), count(gone[0], "no_geo"), count(gone[1], "no_departure_weather"), count(gone[2], "no_arrival_weather"),
+        count(gone[0] | gone[1] | gone[2], "lost")).withColumn("lost_share", F.col("lost") / F.col("legs")))
+
+
+REFERENCE_MATCH_LOSSES_SQL = f"""
+WITH {DISTINCT_LEGS_SQL}, days AS (SELECT DISTINCT airport_id, try_cast(time AS DATE) AS d FROM airport_weather),
+found AS (SELECT Dep_Airport, NOT EXISTS (SELECT 1 FROM airport_geo g WHERE g.IATA_CODE = Dep_Airport) AS g,
+  NOT EXISTS (SELECT 1 FROM days w WHERE w.airport_id = Dep_Airport AND w.d = try_cast(FlightDate AS DATE)) AS a,
+  NOT EXISTS (SELECT 1 FROM days w WHERE w.airport_id = Arr_Airport AND w.d = try_cast(FlightDate AS DATE)) AS b FROM legs)
+SELECT Dep_Airport, count(*) AS legs, count(*) FILTER (WHERE g) AS no_geo, count(*) FILTER (WHERE a) AS no_departure_weather,
+  count(*) FILTER (WHERE b) AS no_arrival_weather, count(*) FILTER (WHERE g OR a OR b) AS lost,
+  count(*) FILTER (WHERE g OR a OR b) / count(*) AS lost_share FROM found GROUP BY 1
+"""

@@ -370,6 +370,13 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation_pairs(read_flights(spark, data_dir), FLIGHT_NUMERIC_COLUMNS)
 
 
+def prepared_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson r of every ordered pair of numeric columns of the prepared table, indicators
+    included: what moves with arrival delay."""
+    prepared = materialize(prepare_features(spark, data_dir), "prepared-features")
+    return correlation_pairs(prepared, [c for c, kind in prepared.dtypes if kind in ("int", "bigint", "double") and c != "flight_id"])
+
+
 def _corr_sql(cols):
     parts = []
     for a in cols:

@@ -11,6 +11,8 @@ from tests.frames import assert_same_rows, rows_of_duck
 
 SQL_BACKED = [
     (A.airline_delay_summary, A.AIRLINE_DELAY_SUMMARY_SQL),
+    (A.delay_cause_shares, A.DELAY_CAUSE_SHARES_SQL),
+    (A.reference_match_losses, A.REFERENCE_MATCH_LOSSES_SQL),
     (A.feature_table_drift, A.FEATURE_TABLE_DRIFT_SQL),
     (A.departure_congestion, A.DEPARTURE_CONGESTION_SQL),
     (A.route_delay_stats, A.ROUTE_DELAY_STATS_SQL),
