@@ -134,8 +134,9 @@ def fit_folds(train: DataFrame, spec: FeatureSpec, estimator, fold_col: str = "f
         for p in parts[1:]:
             oof = oof.unionByName(p)
         # Later steps read the out-of-fold table many times (blending, second-level
-        # fits): materialise it once and cut the k-way lineage.
-        oof = oof.checkpoint(eager=True)
+        # fits): materialise it once, in as many partitions as the rows came in, and
+        # cut the k-way lineage.
+        oof = oof.coalesce(x.rdd.getNumPartitions()).checkpoint(eager=True)
     finally:
         x.unpersist()
     return FoldModels(spec, models, name), oof

@@ -202,9 +202,13 @@ def quantile_transform(df: DataFrame, column: str, output: str = "uniform", out_
     probs = [(i + 0.5) / grid_size for i in range(grid_size)]
     grid = df.select(F.percentile_approx(v, probs, accuracy).alias("g")).collect()[0]["g"] or []
     garr = F.array(*[F.lit(float(x)) for x in grid]) if grid else F.array().cast("array<double>")
-    below = F.size(F.filter(garr, lambda g: g < v))
-    equal = F.size(F.filter(garr, lambda g: g == v))
-    u = (below + equal / 2.0) / F.lit(float(max(len(grid), 1)))
+    halves = F.array(*[F.lit(2 ** i) for i in reversed(range(len(grid).bit_length()))])
+
+    def count(passes):  # grid points at the front for which ``passes`` holds, by bisection
+        step = lambda n, half: F.when((n + half <= len(grid)) & passes(F.get(garr, n + half - 1)), n + half).otherwise(n)
+        return F.aggregate(halves, F.lit(0), step) if grid else F.lit(0)
+
+    u = (count(lambda g: g < v) + count(lambda g: g <= v)) / F.lit(2.0 * max(len(grid), 1))
     if output == "normal":
         u = probit(F.least(F.greatest(u, F.lit(1e-7)), F.lit(1 - 1e-7)))
     elif output != "uniform":

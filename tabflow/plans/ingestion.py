@@ -15,8 +15,8 @@ from tabflow.operators.profiling import STATISTICS, describe_numeric
 from tabflow.session import work_dir
 from tabflow.sources import ingest
 from tabflow.sources.csv import read_csv_inferred, write_csv
-from tabflow.sources.tables import (FLIGHT_NUMERIC_COLUMNS, WEATHER_NUMERIC_COLUMNS, read_flights, read_geo,
-                                    read_weather)
+from tabflow.sources.tables import (FLIGHT_NUMERIC_COLUMNS, SCHEMAS, WEATHER_NUMERIC_COLUMNS, read_flights, read_geo,
+                                    read_table, read_weather, table_path)
 from tabflow.plans.preparation import build_feature_table, read_raw
 
 
@@ -83,6 +83,13 @@ SELECT IATA_CODE, AIRPORT, CITY, STATE, LATITUDE, LONGITUDE, records FROM r WHER
 """
 
 
+def load_exports(spark: SparkSession, export_dir: str, out_dir: str) -> None:
+    """Load the headed CSV exports ``<table>.csv`` of flights, weather and airports into typed Parquet
+    tables in ``out_dir``, where every job can read them. Fails if an export lacks a column."""
+    for name in SCHEMAS:
+        read_table(spark, export_dir, name, "csv").write.mode("overwrite").parquet(table_path(out_dir, name))
+
+
 def profile_rows(spark: SparkSession, flights: DataFrame, weather: DataFrame) -> DataFrame:
     rows = [("flight_legs", *r) for r in describe_numeric(flights, FLIGHT_NUMERIC_COLUMNS)]
     rows += [("airport_weather", *r) for r in describe_numeric(weather, WEATHER_NUMERIC_COLUMNS)]

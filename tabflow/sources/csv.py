@@ -10,13 +10,13 @@ inside quotes is a literal quote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Text read as a missing value (the common defaults of tabular CSV tools).
 NA_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
-             "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+             "<NA>", "N/A", "NA", "NULL", "NaN", "n/a", "nan", "null"]
 
 # Quoted fields may hold line breaks, so one task reads a file from start to end; white space at
 # either end of a field belongs to it.
@@ -33,6 +33,17 @@ def null_tokens(df: DataFrame, tokens=NA_TOKENS) -> DataFrame:
     return df.select(*[F.when(~F.col(c).isin(tokens), F.col(c)).alias(c) for c in df.columns])
 
 
+def typed(text: Column, kind: T.DataType) -> Column:
+    """Text as a value of type ``kind``; whole numbers may be written with decimals, as in 12.0."""
+    if isinstance(kind, T.StringType):
+        return text
+    value = text.try_cast(kind)
+    if isinstance(kind, T.IntegralType):
+        number = text.try_cast("decimal(38, 10)")
+        value = F.coalesce(value, F.when(number == F.floor(number), number.try_cast(kind)))
+    return value
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              tokens=NA_TOKENS) -> DataFrame:
     """Read a headed CSV: missing-value tokens become NULL, then columns are cast to
@@ -45,8 +56,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     if missing:
         raise ValueError(f"CSV at {path} lacks column(s): {', '.join(missing)}")
     types = {f.name: f.dataType for f in schema.fields}
-    return text.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types and not isinstance(
-        types[c], T.StringType) else F.col(c) for c in text.columns])
+    return text.select(*[typed(F.col(c), types[c]).alias(c) if c in types else F.col(c) for c in text.columns])
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:

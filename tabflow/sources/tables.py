@@ -78,7 +78,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, file_format: str =
     """Read one of the raw tables from ``data_dir`` with its declared schema: Parquet, or for
     ``file_format`` "csv" the headed CSV file or folder ``<name>.csv``."""
     if file_format == "csv":
-        return read_csv(spark, os.path.join(data_dir, f"{name}.csv"), SCHEMAS[name])
+        return read_csv(spark, os.path.join(data_dir, f"{name}.csv"), SCHEMAS[name]).select(*SCHEMAS[name].fieldNames())
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
