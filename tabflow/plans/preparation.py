@@ -13,9 +13,9 @@ into the table the delay model trains on:
 
 The plan is one lazy DataFrame apart from a few small actions: the sample
 threshold histograms, the dimension size checks, the medians and the one-hot
-vocabulary. The joined sample is written once as parquet to the shared work
-folder (it feeds the medians and everything after them): the median passes read
-only its numeric columns, and the lineage is cut for recovery.
+vocabulary. The sampled legs are written once, before the joins; the median passes
+join only the numeric columns to them, and the other columns are joined for the
+chosen airports alone, whose filled rows are written once for the steps after.
 """
 
 from __future__ import annotations
@@ -83,18 +83,19 @@ def add_calendar(df: DataFrame, date_col: str = "FlightDate") -> DataFrame:
 
 
 def build_feature_table(flights: DataFrame, weather: DataFrame, geo: DataFrame, seed: int = 42,
-                        fraction: float = 0.4, airports=("JFK",), checkpoint: bool = True) -> DataFrame:
+                        fraction: float = 0.4, airports=("JFK",)) -> DataFrame:
     """Raw flight legs, weather and airport tables to the model's feature table."""
     f = flights.withColumn("Delay_LastAircraft", floor_at_zero(F.col("Delay_LastAircraft")))
     f = sample_exact(f, fraction=fraction, seed=seed, key="flight_id")
     f = f.withColumn("FlightDate", strict_date("FlightDate"))
     f = clip_columns(f, ["Arr_Delay", "Delay_LastAircraft"], 0, 120)
+    f = materialize(drop_columns(f, UNUSED_FLIGHT_COLUMNS), "sampled_legs")
     joined = join_geo(join_weather(f, weather), geo)
-    joined = drop_columns(joined, UNUSED_COLUMNS)
-    if checkpoint:
-        joined = materialize(joined, "joined_sample")
-    filled = impute_median(joined, numeric_columns(joined))
-    jfk = filter_isin(filled, "Dep_Airport", list(airports))
+    joined = drop_columns(joined, [c for c in UNUSED_COLUMNS if c not in UNUSED_FLIGHT_COLUMNS])
+    numbers = numeric_columns(joined)
+    medians = exact_median_map(joined, [c for c in numbers if c != "flight_id"])  # an id is never missing
+    jfk = filter_isin(joined, "Dep_Airport", list(airports))
+    jfk = materialize(impute_median(jfk, numbers, medians), "filled_legs")
     jfk = jfk.withColumn("DepTime_order", time_label_order(F.col("DepTime_label")))
     # Legs repeated by repeated weather rows differ only in weather: order them by it.
     ties = [c for c in jfk.columns if c.endswith("_dep") or c in WEATHER_COLUMNS]
