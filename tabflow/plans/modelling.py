@@ -179,9 +179,9 @@ def fit_delay_ensemble(spark: SparkSession, data_dir: str, minutes: float = 10.0
 # ---- search, nesting, stacking ------------------------------------------------------------------
 
 def tune_params(spark: SparkSession, data_dir: str, mode: str = "holdout", max_trials: int = 350,
-                max_seconds: float = 60.0, seed: int = 42) -> DataFrame:
-    """One row per hyperparameter trial of the boosted-tree model, best flagged. More seconds
-    try more of the settings."""
+                max_seconds: float = 3600.0, seed: int = 42) -> DataFrame:
+    """One row per hyperparameter trial of the boosted-tree model, best flagged. The search ends
+    after ``max_trials`` settings, or with the first trial that passes ``max_seconds``."""
     t = model_table(spark, data_dir, seed)
     spec = fit_feature_spec(t.train, t.features)
     trials, best, _ = tune(t.train, spec, LABEL, mode, "fold", 8, max_trials, max_seconds, seed)

@@ -1,8 +1,11 @@
+import itertools
 import math
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from tabflow.models import tuning
 from tabflow.models.workflows import FeatureSpec, FoldModels, fit_feature_spec, fit_folds, fit_one, ridge
 from tabflow.plans import modelling as M
 
@@ -78,6 +81,16 @@ def test_tune_caps_and_single_best(spark, small_dir):
     assert best.best
 
 
+def test_tune_ends_by_trials_unless_time_is_short(spark, small_dir, table, monkeypatch):
+    monkeypatch.setattr(M, "model_table", lambda *_: table)
+    monkeypatch.setattr(tuning, "validation_errors", lambda *_: [1.0])  # no fits, only when the search ends
+    monkeypatch.setattr(tuning, "fit_one", lambda *_: None)
+    clock = itertools.count(step=100.0)  # every look at the clock is 100 seconds later
+    monkeypatch.setattr(tuning, "time", SimpleNamespace(monotonic=lambda: next(clock)))
+    assert M.tune_params(spark, small_dir, max_trials=3).count() == 3
+    assert M.tune_params(spark, small_dir, max_trials=3, max_seconds=60.0).count() == 1
+
+
 def test_gain_importances_are_shares(spark, small_dir):
     rows = M.select_by_gain(spark, small_dir).collect()
     assert all(r.importance >= 0 for r in rows)
