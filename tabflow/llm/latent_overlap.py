@@ -7,17 +7,24 @@ into overlapping windows; windows whose latent vectors point the way of a benchm
 passage are candidates. A candidate counts if the passage's words occur in it in order
 (longest common subsequence) and so does the passage's end, which holds the answer.
 
+Directions miss passages: common words have none, and a few dimensions cannot keep thousands
+of passages apart. So each passage's rarest words are looked up as well, enough of them that
+no text with the passage's words in order can be without them. Whether a passage is found
+then depends on neither its length, nor its frequency, nor the size of either table.
+
 The space is spanned by the benchmark's passages rather than the corpus's: common words
 would fill the leading directions of the latter.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import reduce
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +40,11 @@ DIMENSIONS = 128
 COSINE = 0.4
 IN_ORDER = 0.7      # share of a passage's words found in order
 ANSWER = 0.6        # the same for its last quarter
-COMMON = 0.1        # words in a larger share of the documents carry no weight
+COMMON = 0.1        # words in a larger share of the documents have no direction
+SHARED = 6          # rare words that a text must share with a passage to be compared
 BLOCK_ITEMS = 5_000
 PIECE = 4_096       # windows compared at once
+CELLS = 1 << 20     # windows x passages whose shared words are counted at once
 _PLAIN = bytes(32 if chr(c) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else c for c in range(256))
 
 
@@ -69,12 +78,49 @@ class WordOrder:
         return self.size - free.bit_count()
 
 
+class RareWords:
+    """The rarest words of each passage, by term.
+
+    Of ``n`` words in a passage, ``spare`` may be absent where it counts as found. Among any
+    ``spare + k`` of its words at least ``k`` are then present."""
+
+    def __init__(self, passages: list[list[bytes]], terms: dict[bytes, int], share: np.ndarray):
+        marks, self.least = [], np.empty(len(passages), np.int32)
+        for p, words in enumerate(passages):
+            needed = math.ceil(Fraction(str(IN_ORDER)) * len(words))
+            self.least[p] = least = min(SHARED, needed)
+            rarest = sorted((terms[w] for w in words), key=lambda t: (share[t], t))[:len(words) - needed + least]
+            marks += [(t, p, times) for t, times in Counter(rarest).items()]
+        term, self.passage, self.times = np.array(sorted(marks), np.int64).T
+        self.first = np.searchsorted(term, np.arange(len(terms) + 1))
+
+    def near(self, ids: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Window and passage of each pair with enough rare words from the half before the window
+        to the half after it. ``ids`` holds the terms of all halves, as for ``candidates``."""
+        n, step = len(self.least), max(16, CELLS // len(self.least))
+        blank = np.full((1, HALF), -1, ids.dtype)
+        ids = np.concatenate([blank, ids, blank, blank])
+        for begin in range(0, len(ids) - 3, step):
+            part = ids[begin:begin + step + 3]
+            half, place = np.nonzero(part >= 0)
+            half, term = np.divmod(np.unique(half * len(self.first) + part[half, place]), len(self.first))
+            size = self.first[term + 1] - self.first[term]
+            at = np.arange(size.sum()) + np.repeat(self.first[term] - np.cumsum(size) + size, size)
+            cells = np.repeat(half * n, size) + self.passage[at]
+            shared = np.bincount(cells, self.times[at], len(part) * n).reshape(-1, n)
+            shared = shared[:-3] + shared[1:-2] + shared[2:-1] + shared[3:]
+            window, passage = np.nonzero(shared >= self.least)
+            yield from zip((window + begin).tolist(), passage.tolist())
+
+
 @dataclass
 class LatentSpace:
     """Benchmark passages and what it takes to compare windows with them."""
     items: list[int]
     passages: list[tuple[WordOrder, WordOrder]]  # whole, and the last quarter
     terms: dict[bytes, int]
+    rare: RareWords
+    directed: np.ndarray  # whether a term has a direction
     vectors: np.ndarray   # terms x dimensions, weighted
     targets: np.ndarray   # dimensions x passages, of length 1
 
@@ -135,9 +181,8 @@ def latent_space(docs: DataFrame, benchmark: DataFrame, dimensions: int = DIMENS
     vectors = (weight[:, None] * basis).astype(np.float32)
     targets = np.stack([vectors[[terms[w] for w in p]].sum(0) for p in passages], axis=1)
     targets /= np.maximum(np.linalg.norm(targets, axis=0), 1e-9)
-    common = {w for w, s in zip(terms, share) if s > COMMON}
     orders = [(WordOrder(p), WordOrder(p[-max(3, len(p) // 4):])) for p in passages]
-    return LatentSpace([r["item_id"] for r in found], orders, {w: i for w, i in terms.items() if w not in common}, vectors, targets)
+    return LatentSpace([r["item_id"] for r in found], orders, terms, RareWords(passages, terms, share), share <= COMMON, vectors, targets)
 
 
 def candidates(ids: np.ndarray, space: LatentSpace) -> Iterator[tuple[int, int]]:
@@ -145,7 +190,7 @@ def candidates(ids: np.ndarray, space: LatentSpace) -> Iterator[tuple[int, int]]
     (halves x ``HALF``, -1 for other words); window i is the halves i and i + 1."""
     for begin in range(0, len(ids) - 1, PIECE):
         part = ids[begin:begin + PIECE + 1].ravel()
-        at = np.flatnonzero(part >= 0)
+        at = np.flatnonzero((part >= 0) & space.directed[part])
         if not len(at):
             continue
         sums = np.zeros((len(part) // HALF, space.vectors.shape[1]), np.float32)
@@ -166,7 +211,8 @@ def overlaps(texts: list[bytes | None], space: LatentSpace) -> list[list[dict]]:
     for words, begin in zip(documents, first):
         ids[begin * HALF:begin * HALF + len(words)] = list(map(space.terms.get, words, repeat(-1)))
     found: list[dict[int, float]] = [{} for _ in texts]
-    for window, p in candidates(ids.reshape(-1, HALF), space):
+    ids = ids.reshape(-1, HALF)
+    for window, p in chain(candidates(ids, space), space.rare.near(ids)):
         d = owner[window]
         (whole, tail), begin = space.passages[p], (window - first[d]) * HALF
         here = documents[d][max(0, begin - HALF):begin + 3 * HALF]

@@ -254,6 +254,23 @@ def test_benchmark_passages_and_paraphrases(spark, nothing):
     assert latent_overlap.benchmark_overlaps(table, benchmark.limit(0)).count() == latent_overlap.benchmark_overlaps(nothing, benchmark).count() == 0
 
 
+def invented_texts(rng, n_words):
+    """Texts of made-up words, of which some are frequent and most are rare."""
+    words = ["".join(rng.choice("abcdefghijklmno") for _ in range(6)) for _ in range(n_words)]
+    weights = [1 / (i + 20) for i in range(n_words)]
+    return lambda k: " ".join(rng.choices(words, weights, k=k))
+
+
+def test_benchmark_passages_in_many_documents_and_small_tables(spark):
+    text = invented_texts(random.Random(10), 3000)
+    items = [(i, text(25)) for i in range(20)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = [(i, f"{text(70)} {items[0][1] if i % 3 == 0 else ''} {text(70)}") for i in range(90)]
+    for rows in (docs, docs[:3]):
+        found = latent_overlap.benchmark_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+        assert {(r.doc_id, r.item_id) for r in found} == {(i, 0) for i in range(0, len(rows), 3)}
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 3]).encode(), 42) for i in range(max(1, len(words) - 2))] if words else []
