@@ -271,6 +271,16 @@ def test_benchmark_passages_in_many_documents_and_small_tables(spark):
         assert {(r.doc_id, r.item_id) for r in found} == {(i, 0) for i in range(0, len(rows), 3)}
 
 
+def test_short_passages_of_a_large_benchmark(spark):
+    rng = random.Random(11)
+    text = invented_texts(rng, 6000)
+    items = [(i, text(rng.randint(15, 30))) for i in range(3000)]
+    docs = [(i, f"{text(rng.randint(40, 90))} {items[i][1]} {text(60)}") for i in range(300)]
+    found = latent_overlap.benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"),
+                                              spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(300)}
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 3]).encode(), 42) for i in range(max(1, len(words) - 2))] if words else []
