@@ -66,11 +66,16 @@ def audit_filters(rows: DataFrame, failing: Mapping[str, DataFrame], part: str,
 
 
 def _survivors(rows: DataFrame, failing: Mapping[str, DataFrame], row: str, part: str, losses: Sequence[str]) -> DataFrame:
-    """The rows of each part that pass all filters of a set, counted for every set of filters."""
+    """The rows of each part that pass all filters of a set, counted for every set of filters.
+
+    Before each join every row is doubled, with and without the filter in its set; only the rows
+    with it can be removed."""
     left = rows.withColumn("gone", F.lit(""))
     for name, ids in failing.items():
-        passed = left.join(ids.hint("merge"), row, "left_anti")
-        left = left.unionByName(passed.withColumn("gone", F.concat("gone", F.lit(name))))
+        left = left.withColumn("__with", F.explode(F.array(F.lit(False), F.lit(True))))
+        failed = (F.col(row) == F.col("__failed")) & F.col("__with")
+        left = left.join(ids.withColumnRenamed(row, "__failed").hint("merge"), failed, "left_anti")
+        left = left.withColumn("gone", F.when(F.col("__with"), F.concat("gone", F.lit(name))).otherwise(F.col("gone"))).drop("__with")
     return left.groupBy(part, "gone").agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in losses])
 
 
