@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.scalars import hash_bits, md5_rank_key
-from tabflow.models.workflows import FeatureSpec, fit_one, gbt, mse_of, ridge
+from tabflow.models.cross_products import fold_products, ridge_line, squared_error
+from tabflow.models.workflows import FeatureSpec, fit_one, gbt
 
 SHUFFLE_BUCKET_ROWS = 100_000
 
@@ -23,23 +24,21 @@ def gain_importance(train: DataFrame, spec: FeatureSpec, label: str = "Arr_Delay
 def forward_select(train: DataFrame, spec: FeatureSpec, ranking: list[str], label: str, fold_col: str,
                    max_features: int | None = None, reg_param: float = 0.01):
     """Walk ``ranking``; keep a candidate when adding it lowers the validation
-    (fold 0) mean squared error below the best so far. Returns rows
-    (column, step, val_mse, kept)."""
-    fit_rows = train.where(F.col(fold_col) != 0)
-    val_rows = train.where(F.col(fold_col) == 0)
+    (fold 0) mean squared error of ridge regression below the best so far. One pass over the
+    rows serves all candidates. Returns rows (column, step, val_mse, kept)."""
+    products = fold_products(train, FeatureSpec(list(ranking), spec.fills), label, [fold_col])
+    held, rest = (products.total(lambda f, own=own: (f == 0) == own) for own in (True, False))
     kept, best, out = [], None, []
-    for step, c in enumerate(ranking, start=1):
+    for step, c in enumerate(ranking):
         if max_features is not None and len(kept) >= max_features:
-            out.append((c, step, None, False))
+            out.append((c, step + 1, None, False))
             continue
-        sub = FeatureSpec(kept + [c], {k: spec.fills.get(k) for k in kept + [c]})
-        m = fit_one(ridge(reg_param, label), sub, fit_rows)
-        err = mse_of(m.transform(sub.assemble(val_rows)), label, "prediction")
+        err = squared_error(ridge_line(rest, reg_param, kept + [step]), held)
         keep = best is None or err < best
         if keep:
-            kept.append(c)
+            kept.append(step)
             best = err
-        out.append((c, step, err, keep))
+        out.append((c, step + 1, err, keep))
     return out
 
 

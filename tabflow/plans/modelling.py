@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.models.blending import blend_weights, blended
+from tabflow.models.cross_products import fold_products, penalty_errors, ridge_line, squared_error
 from tabflow.models.selection import forward_select as forward_walk
 from tabflow.models.selection import gain_importance, permutation_importance as permute
-from tabflow.models.tuning import choose_ridge_penalty, tune
+from tabflow.models.tuning import PENALTIES, choose_ridge_penalty, tune
 from tabflow.models.workflows import (FeatureSpec, FoldModels, fit_feature_spec, fit_folds, fit_one, forest,
-                                      gbt, mse_of, numeric_features, ridge)
+                                      gbt, numeric_features, ridge)
 from tabflow.operators.cleaning import drop_null_rows
 from tabflow.operators.sampling import kfold_assign, train_test_split
 from tabflow.plans.features import legs
@@ -62,7 +63,7 @@ def model_table(spark: SparkSession, data_dir: str, seed: int = 42, k: int = 8)
 
 # ---- single learners -------------------------------------------------------------------
 
-def fit_ridge(spark: SparkSession, data_dir: str, penalties=(0.0001, 0.001, 0.01, 0.1, 1.0, 10.0)) -> DataFrame:
+def fit_ridge(spark: SparkSession, data_dir: str, penalties=PENALTIES) -> DataFrame:
     """Ridge regression with the penalty chosen on the training rows' validation fold."""
     t = model_table(spark, data_dir)
     spec = fit_feature_spec(t.train, t.features)
@@ -191,19 +192,18 @@ def tune_params(spark: SparkSession, data_dir: str, mode: str = "holdout", max_t
 
 def nested_cv(spark: SparkSession, data_dir: str, outer_k: int = 10, inner_k: int = 10, seed: int = 42) -> DataFrame:
     """Outer-fold error of ridge regression whose penalty is chosen by inner folds
-    drawn inside each outer fold's remaining rows."""
+    drawn inside each outer fold's remaining rows. All fits come from one pass over the rows."""
     t = build_model_table(build_feature_table(*read_raw(spark, data_dir), seed=seed), seed, outer_k)
     train = kfold_assign(t.train, inner_k, seed, key=KEY, fold_col="inner", salt="inner-fold")
+    products = fold_products(train, FeatureSpec(t.features), LABEL, ["fold", "inner"])  # complete rows: nothing to fill
     rows = []
     for f in range(outer_k):
-        rest = train.where(F.col("fold") != f)
-        held = train.where(F.col("fold") == f)
-        spec = fit_feature_spec(rest, t.features)
-        lam, _ = choose_ridge_penalty(rest, spec, LABEL, "inner", folds=list(range(inner_k)))
-        model = fit_one(ridge(lam, LABEL), spec, rest)
-        scored = FoldModels(spec, [model]).predict(held)
-        n = held.count()
-        rows.append((f, n, mse_of(scored, LABEL, "prediction") if n else None))
+        held = products.total(lambda outer, _: outer == f)
+        rest = lambda outer, _: outer != f
+        errors = penalty_errors(products, PENALTIES, range(inner_k), rest)
+        penalty = min(zip(errors, PENALTIES), key=lambda e: (e[0], -e[1]))[1]
+        n = int(held[0, 0])
+        rows.append((f, n, squared_error(ridge_line(products.total(rest), penalty), held) if n else None))
     return spark.createDataFrame(rows, "fold int, n_rows bigint, mse double")
 
 

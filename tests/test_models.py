@@ -1,12 +1,17 @@
 import itertools
 import math
+import time
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tabflow.models import tuning
-from tabflow.models.workflows import FeatureSpec, FoldModels, fit_feature_spec, fit_folds, fit_one, ridge
+from tabflow.models.blending import solve_blend
+from tabflow.models.selection import forward_select
+from tabflow.models.workflows import (FeatureSpec, fit_feature_spec, fit_folds, fit_one, gbt, mse_of, ridge,
+                                      validation_errors)
 from tabflow.plans import modelling as M
 
 
@@ -83,12 +88,86 @@ def test_tune_caps_and_single_best(spark, small_dir):
 
 def test_tune_ends_by_trials_unless_time_is_short(spark, small_dir, table, monkeypatch):
     monkeypatch.setattr(M, "model_table", lambda *_: table)
-    monkeypatch.setattr(tuning, "validation_errors", lambda *_: [1.0])  # no fits, only when the search ends
+    monkeypatch.setattr(tuning, "tree_errors", lambda x, settings, *_: [1.0] * len(settings))  # no fits, only when the search ends
     monkeypatch.setattr(tuning, "fit_one", lambda *_: None)
-    clock = itertools.count(step=100.0)  # every look at the clock is 100 seconds later
+    clock = itertools.count(step=20.0)  # every look at the clock is 20 seconds later
     monkeypatch.setattr(tuning, "time", SimpleNamespace(monotonic=lambda: next(clock)))
-    assert M.tune_params(spark, small_dir, max_trials=3).count() == 3
-    assert M.tune_params(spark, small_dir, max_trials=3, max_seconds=60.0).count() == 1
+    assert M.tune_params(spark, small_dir).count() == 350
+    first = M.tune_params(spark, small_dir, max_seconds=10.0).collect()  # settings that share the first fit
+    assert 1 <= len(first) <= 3 and sum(r.best for r in first) == 1
+
+
+@pytest.mark.parametrize("mode,folds", [("holdout", [0]), ("cv", range(3))])
+def test_shared_fits_have_the_errors_of_separate_ones(table, mode, folds):
+    grid = {"maxDepth": [2, 3], "stepSize": [0.3], "maxIter": [1, 3, 6], "minInstancesPerNode": [5], "subsamplingRate": [0.7]}
+    spec, train = fit_feature_spec(table.train, table.features), table.train.withColumn("fold", F.col("fold") % 3)
+    trials, best, _ = tuning.tune(train, spec, mode=mode, k=3, grid=grid)
+    settings = {tuning.params_text(p): p for p in tuning.trial_order(grid, 42)}
+    assert len(trials) == 6 and trials[best - 1][2] == min(t[2] for t in trials)
+    for _, text, found in trials:
+        wanted = validation_errors(train, spec, [gbt("plain", **settings[text])], "Arr_Delay", "fold", folds)
+        assert found == pytest.approx(wanted[0], rel=1e-9)
+
+
+def test_forward_selection_keeps_what_separate_fits_keep(table):
+    spec, ranking = fit_feature_spec(table.train, table.features), table.features[:8]
+    kept, best = [], math.inf
+    for column, _, error, keep in forward_select(table.train, spec, ranking, "Arr_Delay", "fold"):
+        wanted = validation_errors(table.train, FeatureSpec(kept + [column]), [ridge(0.01)], "Arr_Delay", "fold", [0])[0]
+        assert error == pytest.approx(wanted, rel=1e-5) and keep == (error < best)
+        kept, best = (kept + [column], error) if keep else (kept, best)
+    assert [r[3] for r in forward_select(table.train, spec, ranking, "Arr_Delay", "fold", 1)] == [True] + [False] * 7
+
+
+def test_nested_folds_equal_separate_fits(spark, small_dir):
+    found = M.nested_cv(spark, small_dir, outer_k=3, inner_k=2).orderBy("fold").collect()
+    t = M.build_model_table(M.build_feature_table(*M.read_raw(spark, small_dir)), 42, 3)
+    train = M.kfold_assign(t.train, 2, 42, key="flight_id", fold_col="inner", salt="inner-fold")
+    for f, r in enumerate(found):
+        rest, held, spec = train.where(f"fold != {f}"), train.where(f"fold = {f}"), FeatureSpec(t.features)
+        errors = validation_errors(rest, spec, [ridge(p) for p in tuning.PENALTIES], "Arr_Delay", "inner", [0, 1])
+        model = fit_one(ridge(tuning.PENALTIES[errors.index(min(errors))]), spec, rest)
+        assert r.n_rows == held.count()
+        assert r.mse == pytest.approx(mse_of(model.transform(spec.assemble(held)), "Arr_Delay", "prediction"), rel=1e-4)
+
+
+def every_blend(A, b, yy, least):
+    """The least error over all choices of weights that are none, at the floor or free."""
+    best = math.inf
+    for state in itertools.product((0, 1, 2), repeat=len(b)):
+        floor, free = ([i for i, s in enumerate(state) if s == x] for x in (1, 2))
+        w = np.zeros(len(b))
+        w[floor] = least
+        if free:
+            system = np.block([[A[np.ix_(free, free)], np.ones((len(free), 1))], [np.ones((1, len(free))), np.zeros((1, 1))]])
+            w[free] = np.linalg.lstsq(system, np.append(b[free] - A[free] @ w, 1 - w.sum()), rcond=None)[0][:-1]
+        if abs(w.sum() - 1) < 1e-9 and all(w[i] >= least - 1e-9 for i in free):
+            best = min(best, yy - 2 * w @ b + w @ A @ w)
+    return best
+
+
+@pytest.mark.parametrize("models", [1, 2, 3, 5, 7])
+def test_blend_is_the_best_of_all_choices(models):
+    rng = np.random.default_rng(models)
+    for noise in (0.1, 1.0, 3.0):
+        y = rng.normal(0, 3, 400)
+        p = np.stack([y * rng.uniform(0.2, 1.2) + rng.normal(rng.uniform(-1, 1), noise, 400) for _ in range(models)], 1)
+        p = np.column_stack([p, p[:, 0]])[:, :models + (noise > 1)]  # once with a model that repeats another
+        A, b, yy = p.T @ p / 400, p.T @ y / 400, y @ y / 400
+        w = solve_blend(A, b, yy)
+        assert w.sum() == pytest.approx(1) and all(x == 0 or x >= 0.05 - 1e-9 for x in w)
+        assert yy - 2 * w @ b + w @ A @ w <= every_blend(A, b, yy, 0.05) * 1.0002
+
+
+@pytest.mark.parametrize("spread", [0.0, 0.2])
+def test_forty_models_blend_in_seconds(spread):
+    rng = np.random.default_rng(5)
+    y = rng.normal(0, 3, 2000)
+    p = np.stack([y * rng.uniform(1 - spread, 1) + rng.normal(0, 1, 2000) for _ in range(40)], 1)
+    begun = time.monotonic()
+    w = solve_blend(p.T @ p / 2000, p.T @ y / 2000, y @ y / 2000)
+    assert time.monotonic() - begun < 5 and w.sum() == pytest.approx(1)
+    assert np.mean((y - p @ w) ** 2) < np.mean((y[:, None] - p) ** 2, axis=0).min()
 
 
 def test_gain_importances_are_shares(spark, small_dir):
