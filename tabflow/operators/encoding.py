@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tabflow.functions.scalars import nan_to_null
 from tabflow.operators.joins import checked_broadcast
 from tabflow.operators.quantiles import exact_quantiles
+from tabflow.session import materialize
 
 
 def indicator_names(column: str, values: list[str]) -> list[str]:
@@ -140,6 +141,34 @@ def target_encode_oof(df: DataFrame, category: str, target: str, fold_col: str,
     return attach_target_encoding(rows, stats, prior, category, fold_col)
 
 
+def target_encode_classes(df: DataFrame, categories: list[str], class_col: str, classes: list[str], fold_col: str,
+                          smoothing: float = 10.0) -> DataFrame:
+    """Add a column ``category_class`` for every category and class: the smoothed share of the class among the
+    rows of other folds with the same value, (s + a * prior) / (m + a) with the class's share of all rows of
+    other folds as prior. Null is a value of its own; without rows in other folds the encoding is null.
+
+    The rows are counted once per category, value, fold and class; only these counts are regrouped."""
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in categories]))
+    ones = [F.count_if(F.col(class_col) == k).alias(f"c{i}") for i, k in enumerate(classes)]
+    counts = materialize(df.select(cells.alias("x"), fold_col, class_col).groupBy("x.name", "x.value", F.col(fold_col).alias("__fold")).agg(*ones), "class-counts")
+    sums = [F.sum(f"c{i}").alias(f"t{i}") for i in range(len(classes))]
+    per_fold = counts.where(F.col("name") == categories[0]).groupBy("__fold").agg(*sums).collect()
+    total = [sum(r[f"t{i}"] for r in per_fold) for i in range(len(classes))]
+    others = {r["__fold"]: [t - r[f"t{i}"] for i, t in enumerate(total)] for r in per_fold}
+    prior = df.sparkSession.createDataFrame(
+        [(f, [n / sum(o) if sum(o) else None for n in o]) for f, o in others.items()], "__fold int, prior array<double>")
+    values = counts.groupBy(F.col("name").alias("n"), F.col("value").alias("v")).agg(*sums)
+    left = [F.col(f"t{i}") - F.col(f"c{i}") for i in range(len(classes))]
+    stats = (counts.join(values, (F.col("name") == F.col("n")) & F.col("value").eqNullSafe(F.col("v"))).join(F.broadcast(prior), "__fold")
+             .select("name", "value", "__fold", *[((s + smoothing * F.col("prior")[i]) / (sum(left[1:], left[0]) + smoothing)).alias(f"e{i}")
+                                                  for i, s in enumerate(left)]))
+    stats = materialize(stats, "class-encodings")
+    for c in categories:
+        own = stats.where(F.col("name") == c).drop("name").withColumnsRenamed({f"e{i}": f"{c}_{k}" for i, k in enumerate(classes)})
+        df = df.join(checked_broadcast(own), F.col(c).cast("string").eqNullSafe(F.col("value")) & (F.col(fold_col) == F.col("__fold")), "left").drop("value", "__fold")
+    return df
+
+
 def quantile_edges(df: DataFrame, column: str, bins: int = 10) -> list[float]:
     """Distinct interpolated quantiles at 1/bins, ..., (bins-1)/bins of the column."""
     probs = [i / bins for i in range(1, bins)]

@@ -121,7 +121,8 @@ def aircraft_day_delay_carryover(spark: SparkSession, data_dir: str) -> DataFram
     One aggregation per group: the first and last legs are picked with min_by /
     max_by on the leg order (time bucket with unknown last, then id), so no
     window or per-group sort is needed."""
-    f = legs(spark, data_dir).where(F.col("Tail_Number").isNotNull())
+    f = legs(spark, data_dir, "Tail_Number", "FlightDate", "DepTime_label", "Dep_Delay", "Arr_Delay", "Delay_LastAircraft")
+    f = f.where(F.col("Tail_Number").isNotNull())
     order = F.struct(F.coalesce(time_label_order(F.col("DepTime_label")), F.lit(4)).alias("o"),
                      F.col("flight_id").alias("id"))
     g = f.groupBy("Tail_Number", "FlightDate").agg(
@@ -189,7 +190,7 @@ def feature_table_drift(spark: SparkSession, data_dir: str, median_tolerance: fl
     quartiles ``exact_quantiles``; only one small row per column reaches the
     driver.
     """
-    f = legs(spark, data_dir).withColumn("month", F.month(parse_iso_date(F.col("FlightDate"))).cast("int"))
+    f = legs(spark, data_dir, "FlightDate", *DRIFT_COLUMNS).withColumn("month", F.month(parse_iso_date(F.col("FlightDate"))).cast("int"))
     cells = [F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(c)).cast("double").alias("value"))
              for c in DRIFT_COLUMNS]
     long = f.select("month", F.explode(F.array(*cells)).alias("x")).select("x.column_name", "month", "x.value")
@@ -252,7 +253,7 @@ def departure_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     sum over cells, so a hub's busiest bucket never gathers its legs in one task.
     """
     y = F.col("Arr_Delay")
-    cells = (legs(spark, data_dir).groupBy("Dep_Airport", "DepTime_label", "FlightDate")
+    cells = (legs(spark, data_dir, "Dep_Airport", "DepTime_label", "FlightDate", "Arr_Delay").groupBy("Dep_Airport", "DepTime_label", "FlightDate")
              .agg(F.count(F.lit(1)).cast("double").alias("n"), F.count(y).cast("double").alias("m"),
                   F.sum(y).alias("sy"), F.sum(y * y).alias("syy")))
     n, m, sy = F.col("n"), F.col("m"), F.col("sy")

@@ -13,6 +13,7 @@ from tabflow.operators import screening as S
 from tabflow.operators.joins import attach
 from tabflow.operators.profiling import correlation_matrix as corr_pairs
 from tabflow.operators.sampling import kfold_assign
+from tabflow.session import materialize
 from tabflow.sources.tables import FLIGHT_LEGS_SCHEMA, read_flights
 
 FLIGHT_COLUMNS = [f.name for f in FLIGHT_LEGS_SCHEMA.fields]
@@ -147,7 +148,7 @@ ENCODE_BY_CARDINALITY_SQL = _encode_by_cardinality_sql(10)
 
 def target_encode_oof(spark: SparkSession, data_dir: str, smoothing: float = 10.0, k: int = 8) -> DataFrame:
     """Out-of-fold smoothed mean arrival delay of the departure airport (fold = id mod k)."""
-    f = legs(spark, data_dir).where(F.col("Arr_Delay").isNotNull())
+    f = legs(spark, data_dir, "Dep_Airport", "Arr_Delay").where(F.col("Arr_Delay").isNotNull())
     f = f.withColumn("fold", F.pmod(F.col("flight_id"), F.lit(k)).cast("int"))
     out = E.target_encode_oof(f, "Dep_Airport", "Arr_Delay", "fold", smoothing)
     return out.select("flight_id", "fold", "te")
@@ -167,6 +168,34 @@ FROM r JOIN cf ON r.c IS NOT DISTINCT FROM cf.c AND r.fold = cf.fold
 """
 
 
+def target_encode_classes(spark: SparkSession, data_dir: str, smoothing: float = 10.0, k: int = 8) -> DataFrame:
+    """Out-of-fold shares of three classes of arrival delay for airline, aircraft and airports (fold = id mod k)."""
+    categories = ["Airline", "Tail_Number", "Dep_Airport", "Arr_Airport"]
+    f = legs(spark, data_dir, "Arr_Delay", *categories).where(F.col("Arr_Delay").isNotNull())
+    late = F.when(F.col("Arr_Delay") < 15, "under_15").when(F.col("Arr_Delay") < 60, "15_to_60").otherwise("from_60")
+    f = f.withColumns({"fold": F.pmod("flight_id", F.lit(k)).cast("int"), "delay_class": late})
+    classes = ["under_15", "15_to_60", "from_60"]
+    out = E.target_encode_classes(f, categories, "delay_class", classes, "fold", smoothing)
+    return out.select("flight_id", "fold", *[f"{c}_{d}" for c in categories for d in classes])
+
+
+def default_triplets(categories: list[str], numbers: list[str]) -> list[tuple[str, str, str]]:
+    """Every category with every number and statistic, and with every other category and its mode."""
+    return ([(g, f, t) for g in categories for f in numbers for t in G.STATISTICS]
+            + [(g, f, t) for g in categories for f in categories if f != g for t in G.MODES])
+
+
+def group_statistic_features(spark: SparkSession, data_dir: str, triplets: list[tuple[str, str, str]] | None = None,
+                             k: int = 5) -> DataFrame:
+    """One column for each (group, feature, statistic), over all legs. Without ``triplets`` the ``k``
+    categories and numbers with the most distinct values are combined."""
+    if triplets is None:
+        top = S.top_columns(read_flights(spark, data_dir), k).orderBy("kind", "rank").collect()
+        triplets = default_triplets(*[[r["column_name"] for r in top if r["kind"] == kind] for kind in ("category", "numeric")])
+    columns = dict.fromkeys(c for t in triplets for c in t[:2])
+    return G.group_statistics(legs(spark, data_dir, *columns), triplets, "flight_id")
+
+
 def quantile_bin(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Equal-frequency bin of the previous-aircraft delay of every leg."""
     f = legs(spark, data_dir, "Delay_LastAircraft")
@@ -273,11 +302,11 @@ def score_encodings(spark: SparkSession, data_dir: str, drop_below: float = 0.00
     variance a linear fit on the encoding explains). Target-based encodings are
     computed out of fold, so a category or bin never scores on its own labels.
     """
-    f = kfold_assign(legs(spark, data_dir).where(F.col("Arr_Delay").isNotNull()), k, seed)
+    f = kfold_assign(legs(spark, data_dir, "Arr_Delay", *SCORED_NUMERIC, *SCORED_CATEGORIES).where(F.col("Arr_Delay").isNotNull()), k, seed)
     # Every encoding's statistics come from this one materialised table and join
     # back as small per-group tables, so the plan grows linearly with the number
     # of encodings instead of nesting each step inside the next.
-    base = f.select("flight_id", "fold", "Arr_Delay", *SCORED_NUMERIC, *SCORED_CATEGORIES).checkpoint()
+    base = materialize(f.select("flight_id", "fold", "Arr_Delay", *SCORED_NUMERIC, *SCORED_CATEGORIES), "scored-legs")
     enc = base
     names = []
     for c in SCORED_NUMERIC:

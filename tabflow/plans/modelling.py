@@ -252,7 +252,7 @@ def forward_select(spark: SparkSession, data_dir: str, max_features: int | None
 def permutation_importance(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Rise in squared error of a fixed predictor when each input is shuffled."""
     cols = ["Dep_Delay", "Delay_LastAircraft", "Flight_Duration"]
-    f = legs(spark, data_dir).where(F.col(LABEL).isNotNull() & F.col("Dep_Delay").isNotNull()
+    f = legs(spark, data_dir, LABEL, *cols).where(F.col(LABEL).isNotNull() & F.col("Dep_Delay").isNotNull()
                                     & F.col("Delay_LastAircraft").isNotNull() & F.col("Flight_Duration").isNotNull())
     f = f.select(KEY, LABEL, *cols)
 
