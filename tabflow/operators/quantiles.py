@@ -185,6 +185,11 @@ def grouped_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     v = nan_to_null(F.col(value_col)).cast("double")
     counts = (df.select(*group_cols, v.alias("__v")).where(F.col("__v").isNotNull())
               .groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__c")))
+    return counted_quantiles(counts, group_cols, probs)
+
+
+def counted_quantiles(counts: DataFrame, group_cols: list[str], probs: dict[str, float]) -> DataFrame:
+    """As ``grouped_quantiles``, from one row per group and value ``__v`` that stands for ``__c`` rows."""
     # Fix the range partitioning once: partition ids must mean the same slices in
     # the running counts and in the offset table built from them.
     sliced = materialize(counts.repartitionByRange(*[F.col(g) for g in group_cols], F.col("__v"))

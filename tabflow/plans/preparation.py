@@ -13,9 +13,9 @@ into the table the delay model trains on:
 
 The plan is one lazy DataFrame apart from a few small actions: the sample
 threshold histograms, the dimension size checks, the medians and the one-hot
-vocabulary. The sampled legs are written once, before the joins; the median passes
-join only the numeric columns to them, and the other columns are joined for the
-chosen airports alone, whose filled rows are written once for the steps after.
+vocabulary. The sampled legs are written once, before the joins. Medians are taken from
+counts of values, so only the legs of the chosen airports are joined; their filled rows
+are written once for the steps after.
 """
 
 from __future__ import annotations
@@ -27,14 +27,14 @@ from tabflow.functions.scalars import (column_diff, day_of_week, floor_at_zero,
                                        nan_to_null, parse_iso_date, time_label_order, valid_iso_date)
 from tabflow.operators.cleaning import (clip_columns, drop_columns, drop_null_rows, filter_isin,
                                         impute_median, numeric_columns)
-from tabflow.operators.joins import checked_broadcast, lookup_join
+from tabflow.operators.joins import attach, checked_broadcast, lookup_join
 from tabflow.operators.encoding import one_hot
 from tabflow.operators.profiling import correlation_matrix as correlation_pairs
-from tabflow.operators.quantiles import exact_median_map
+from tabflow.operators.quantiles import counted_quantiles, exact_median_map
 from tabflow.operators.sampling import sample_exact
 from tabflow.operators.sequence import add_group_count, add_sequence_features
 from tabflow.session import materialize
-from tabflow.sources.tables import FLIGHT_NUMERIC_COLUMNS, read_flights, read_geo, read_weather
+from tabflow.sources.tables import FLIGHT_NUMERIC_COLUMNS, WEATHER_NUMERIC_COLUMNS, read_flights, read_geo, read_weather
 
 # Flight and airport columns the delay model does not use.
 UNUSED_COLUMNS = ["Dep_Delay_Tag", "Dep_Delay", "STATE", "Dep_CityName", "AIRPORT", "CITY", "Arr_CityName",
@@ -78,6 +78,35 @@ def join_geo(flights: DataFrame, geo: DataFrame) -> DataFrame:
     return lookup_join(flights, geo, ["Dep_Airport"], ["IATA_CODE"])
 
 
+def joined_medians(flights: DataFrame, weather: DataFrame, geo: DataFrame) -> dict[str, float]:
+    """The medians of the numeric flight and weather columns over ``flights`` joined with the weather at
+    both ends and the airport data, without that join.
+
+    A flight stands for as many joined rows as its weather reports and airport records have
+    combinations, and a report for those of its flights. Flights and reports are therefore counted with these
+    weights, and only (column, value, count) rows are ordered."""
+    reports = weather.select(*WEATHER_NUMERIC_COLUMNS, "airport_id", parse_iso_date(F.col("time")).alias("FlightDate"))
+    at = {"Arr_Airport": "arrival", "Dep_Airport": "departure"}
+    f = flights.select("Arr_Airport", "Dep_Airport", "FlightDate", *[c for c in numeric_columns(flights) if c != "flight_id"])
+    for airport, name in at.items():
+        number = reports.groupBy(F.col("airport_id").alias(airport), "FlightDate").agg(F.count("*").alias(name))
+        f = attach(f, number, [airport, "FlightDate"])
+    f = attach(f, geo.groupBy(F.col("IATA_CODE").alias("Dep_Airport")).agg(F.count("*").alias("records")), ["Dep_Airport"])
+    times = {c: F.coalesce(c, F.lit(1)) for c in ("arrival", "departure", "records")}  # a flight without a match stays
+
+    def cells(rows: DataFrame, columns: dict[str, str], weight) -> DataFrame:
+        values = [F.struct(F.lit(name).alias("name"), nan_to_null(F.col(c)).cast("double").alias("__v")) for c, name in columns.items()]
+        return rows.select(F.explode(F.array(*values)).alias("x"), weight.alias("n")).select("x.*", "n").where("__v IS NOT NULL")
+
+    counts = cells(f, {c: c for c in f.columns[3:-3]}, times["arrival"] * times["departure"] * times["records"])
+    for airport, suffix, other in (("Arr_Airport", "", "departure"), ("Dep_Airport", "_dep", "arrival")):
+        flown = f.groupBy(F.col(airport).alias("airport_id"), "FlightDate").agg(F.sum(times[other] * times["records"]).alias("n"))
+        met = attach(reports, flown, ["airport_id", "FlightDate"]).where("n IS NOT NULL")
+        counts = counts.unionByName(cells(met, {c: c + suffix for c in WEATHER_NUMERIC_COLUMNS}, F.col("n")))
+    counts = counts.groupBy("name", "__v").agg(F.sum("n").alias("__c"))
+    return {r["name"]: r["median"] for r in counted_quantiles(counts, ["name"], {"median": 0.5}).collect()}
+
+
 def add_calendar(df: DataFrame, date_col: str = "FlightDate") -> DataFrame:
     return df.withColumns({"DayOfWeek": day_of_week(F.col(date_col)), "Month": month_of_year(F.col(date_col))})
 
@@ -90,12 +119,10 @@ def build_feature_table(flights: DataFrame, weather: DataFrame, geo: DataFrame,
     f = f.withColumn("FlightDate", strict_date("FlightDate"))
     f = clip_columns(f, ["Arr_Delay", "Delay_LastAircraft"], 0, 120)
     f = materialize(drop_columns(f, UNUSED_FLIGHT_COLUMNS), "sampled_legs")
-    joined = join_geo(join_weather(f, weather), geo)
-    joined = drop_columns(joined, [c for c in UNUSED_COLUMNS if c not in UNUSED_FLIGHT_COLUMNS])
-    numbers = numeric_columns(joined)
-    medians = exact_median_map(joined, [c for c in numbers if c != "flight_id"])  # an id is never missing
-    jfk = filter_isin(joined, "Dep_Airport", list(airports))
-    jfk = materialize(impute_median(jfk, numbers, medians), "filled_legs")
+    medians = joined_medians(f, weather, geo)
+    jfk = join_geo(join_weather(filter_isin(f, "Dep_Airport", list(airports)), weather), geo)
+    jfk = drop_columns(jfk, [c for c in UNUSED_COLUMNS if c not in UNUSED_FLIGHT_COLUMNS])
+    jfk = materialize(impute_median(jfk, numeric_columns(jfk), medians), "filled_legs")
     jfk = jfk.withColumn("DepTime_order", time_label_order(F.col("DepTime_label")))
     # Legs repeated by repeated weather rows differ only in weather: order them by it.
     ties = [c for c in jfk.columns if c.endswith("_dep") or c in WEATHER_COLUMNS]
@@ -114,6 +141,40 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_feature_table(*read_raw(spark, data_dir))
 
 
+_FILLED = ["Day_Of_Week", "Arr_Delay", "Flight_Duration", "Delay_LastAircraft", *WEATHER_NUMERIC_COLUMNS, *[f"{c}_dep" for c in WEATHER_NUMERIC_COLUMNS]]
+_TIES = ", ".join(WEATHER_COLUMNS + [f"{c}_dep" for c in WEATHER_COLUMNS])
+# The columns of ``prepare_features`` whose names do not depend on the data.
+PREPARE_FEATURES_SQL = f"""
+WITH sampled AS (
+  SELECT * REPLACE (CASE WHEN isnan(Arr_Delay) THEN NULL ELSE least(greatest(Arr_Delay, 0), 120) END AS Arr_Delay,
+                    CASE WHEN isnan(Delay_LastAircraft) THEN NULL ELSE least(greatest(Delay_LastAircraft, 0), 120) END AS Delay_LastAircraft,
+                    CAST(FlightDate AS DATE) AS FlightDate)
+  FROM (SELECT *, row_number() OVER (ORDER BY md5('42:sample:' || CAST(flight_id AS VARCHAR)), flight_id) AS rn, count(*) OVER () AS n
+        FROM flight_legs)
+  WHERE rn <= round_even(0.4 * n, 0)),
+joined AS (
+  SELECT f.flight_id, f.FlightDate, f.Day_Of_Week, f.Tail_Number, f.Dep_Airport, f.Arr_Airport, f.DepTime_label, f.Arr_Delay,
+         f.Flight_Duration, f.Delay_LastAircraft, {", ".join("a." + c for c in WEATHER_COLUMNS)},
+         {", ".join(f"d.{c} AS {c}_dep" for c in WEATHER_COLUMNS)}, g.IATA_CODE
+  FROM sampled f
+  LEFT JOIN airport_weather a ON f.Arr_Airport = a.airport_id AND f.FlightDate = CAST(a.time AS DATE)
+  LEFT JOIN airport_weather d ON f.Dep_Airport = d.airport_id AND f.FlightDate = CAST(d.time AS DATE)
+  LEFT JOIN airport_geo g ON f.Dep_Airport = g.IATA_CODE),
+medians AS (SELECT {", ".join(f"quantile_cont(CAST({c} AS DOUBLE), 0.5) AS {c}" for c in _FILLED)} FROM joined),
+filled AS (
+  SELECT j.* REPLACE (CAST(j.flight_id AS DOUBLE) AS flight_id, {", ".join(f"coalesce(CAST(j.{c} AS DOUBLE), m.{c}) AS {c}" for c in _FILLED)}),
+         CAST(CASE DepTime_label WHEN 'Night' THEN 0 WHEN 'Morning' THEN 1 WHEN 'Afternoon' THEN 2 WHEN 'Evening' THEN 3 END AS INTEGER) AS DepTime_order
+  FROM joined j CROSS JOIN medians m WHERE j.Dep_Airport = 'JFK')
+SELECT * EXCLUDE (DepTime_label),
+       CAST(CASE WHEN Tail_Number IS NOT NULL THEN row_number() OVER w END AS INTEGER) AS Flight_Order,
+       CASE WHEN Tail_Number IS NULL THEN 0.0
+            ELSE coalesce(sum(Delay_LastAircraft) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) END AS PreviousFlights_Delay,
+       count(Tail_Number) OVER (PARTITION BY FlightDate, Dep_Airport) AS Daily_Departure_Count,
+       CAST(isodow(FlightDate) - 1 AS INTEGER) AS DayOfWeek, CAST(month(FlightDate) AS INTEGER) AS Month, tmax - tmin AS TempDiff
+FROM filled WINDOW w AS (PARTITION BY Tail_Number, FlightDate ORDER BY DepTime_order ASC NULLS LAST, flight_id, {_TIES})
+"""
+
+
 def preview_rows(df: DataFrame, n: int = 5, order=("Tail_Number", "FlightDate", "DepTime_order"),
                  key: str = "flight_id") -> DataFrame:
     """First ``n`` rows by ``order`` ascending with NULLs last, then ``key``."""

@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tabflow.plans import preparation as P
+from tests.conftest import duck_for
 from tests.frames import assert_same_rows
 
 SQL_BACKED = [
@@ -29,6 +31,17 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, query, sql):
     assert_same_rows(query(spark, odd_dir), duck_odd, sql)
 
 
+@pytest.mark.parametrize("folder", ["odd_dir", "mid_dir"])
+def test_prepared_features_match_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    prepared = P.prepare_features(spark, data_dir)
+    fixed = [c for c in prepared.columns if not c.startswith(("Airline_", "DepTime_label_"))]
+    assert_same_rows(prepared.select(fixed), duck_for(data_dir), P.PREPARE_FEATURES_SQL)
+    for prefix in ("Airline_", "DepTime_label_"):  # at most one indicator of each kind is set
+        flags = [F.col(c) for c in prepared.columns if c.startswith(prefix)]
+        assert prepared.where(sum(flags[1:], flags[0]) > 1).isEmpty()
+
+
 def test_one_hot_names_and_values(spark):
     from tabflow.operators.encoding import indicator_names, one_hot
     assert indicator_names("Airline", ["A Inc.", "B"]) == ["Airline_A_Inc_", "Airline_B"]
