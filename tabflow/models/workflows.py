@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabflow.functions.scalars import nan_to_null
+from tabflow.models.label_means import LabelMeans
 from tabflow.operators.quantiles import exact_median_map
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
@@ -32,8 +33,22 @@ NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.Do
 class FeatureSpec:
     columns: list
     fills: dict = field(default_factory=dict)
+    means: LabelMeans | None = None  # of text columns, which become features too
+
+    def attach(self, df: DataFrame) -> DataFrame:
+        """The part of ``assemble`` that all folds share: the whole vector, unless texts differ by fold."""
+        return self.assemble(df) if self.means is None else self.means.attach(df)
+
+    def for_fold(self, attached: DataFrame, left_out: int | None, training: bool = True, out: str = "features") -> DataFrame:
+        """The vectors of attached rows for the model that leaves out a fold."""
+        if self.means is None:
+            return attached
+        encoded = FeatureSpec(self.columns + self.means.features, self.fills)
+        return encoded.assemble(self.means.encode(attached, left_out, training), out)
 
     def assemble(self, df: DataFrame, out: str = "features") -> DataFrame:
+        if self.means is not None:
+            return self.for_fold(self.means.attach(df), None, out=out)
         filled = df.withColumns({c: F.coalesce(nan_to_null(F.col(c)).cast("double"),
                                                F.lit(float(self.fills.get(c) or 0.0))) for c in self.columns})
         return VectorAssembler(inputCols=self.columns, outputCol=out).transform(filled)
@@ -88,11 +103,14 @@ class FoldModels:
 
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
         """Mean prediction of the fold models for every row of ``df``."""
-        x = self.spec.assemble(df, "__features")
+        means = self.spec.means
+        x = self.spec.assemble(df, "__features") if means is None else means.attach(df)
         cols = []
         for i, m in enumerate(self.models):
             m = m.copy()
             m.setFeaturesCol("__features")
+            if means is not None:  # a single model has learned from all folds
+                x = self.spec.for_fold(x.drop("__features"), i if len(self.models) > 1 else None, False, "__features")
             m.setPredictionCol(f"__p{i}")
             x = m.transform(x)
             cols.append(F.col(f"__p{i}"))
@@ -113,12 +131,12 @@ def fit_folds(train: DataFrame, spec: FeatureSpec, estimator, fold_col: str = "f
     not see it. Returns None when the deadline passes before all folds finish.
 
     The assembled training rows are persisted once and shared by the k fits."""
-    x = spec.assemble(train).persist(StorageLevel.MEMORY_AND_DISK)
+    x = spec.attach(train).persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit(f):
         if deadline is not None and time.monotonic() > deadline:
             return None
-        return estimator.copy().fit(x.where(F.col(fold_col) != f))
+        return estimator.copy().fit(spec.for_fold(x.where(F.col(fold_col) != f), f))
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -129,7 +147,7 @@ def fit_folds(train: DataFrame, spec: FeatureSpec, estimator, fold_col: str = "f
         for f, m in enumerate(models):
             m = m.copy()
             m.setPredictionCol("oof_prediction")
-            parts.append(m.transform(x.where(F.col(fold_col) == f)).select(*train.columns, "oof_prediction"))
+            parts.append(m.transform(spec.for_fold(x.where(F.col(fold_col) == f), f)).select(*train.columns, "oof_prediction"))
         oof = parts[0]
         for p in parts[1:]:
             oof = oof.unionByName(p)

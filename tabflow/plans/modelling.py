@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tabflow.models.blending import blend_weights, blended
 from tabflow.models.cross_products import fold_products, penalty_errors, ridge_line, squared_error
+from tabflow.models.label_means import fit_label_means, load_label_means
 from tabflow.models.selection import forward_select as forward_walk
 from tabflow.models.selection import gain_importance, permutation_importance as permute
 from tabflow.models.tuning import PENALTIES, choose_ridge_penalty, tune
@@ -30,6 +31,8 @@ from tabflow.session import ensure_checkpoint_dir
 
 LABEL = "Arr_Delay"
 KEY = "flight_id"
+# Text columns of the feature table that a model can use; the others repeat these or have one value.
+TEXTS = ("Tail_Number", "Arr_Airport")
 
 
 @dataclass
@@ -121,10 +124,15 @@ class DelayEnsemble:
         for m in self.members:
             for i, model in enumerate(m.models):
                 model.write().overwrite().save(f"{path}/{m.name}/{i}")
+        means = self.members[0].spec.means  # the members share one feature spec
+        texts = (list(means.tables), means.fold_col, means.smoothing, {f: [float(x) for x in s] for f, s in means.folds.items()}) if means else ([], "", 0.0, {})
         about = [(m.name, i, len(m.models), self.weights[m.name], type(m.models[0]).__name__, m.spec.columns,
-                  {c: float(v) for c, v in m.spec.fills.items() if v is not None}) for i, m in enumerate(self.members)]
-        spark.createDataFrame(about, "name string, position int, folds int, weight double, kind string, "
-                              "columns array<string>, fills map<string, double>").coalesce(1).write.mode("overwrite").parquet(f"{path}/members")
+                  {c: float(v) for c, v in m.spec.fills.items() if v is not None}, *texts) for i, m in enumerate(self.members)]
+        spark.createDataFrame(about, "name string, position int, folds int, weight double, kind string, columns array<string>, "
+                              "fills map<string, double>, texts array<string>, fold_col string, smoothing double, "
+                              "fold_sums map<int, array<double>>").coalesce(1).write.mode("overwrite").parquet(f"{path}/members")
+        if means:
+            means.save(f"{path}/texts")
 
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
         x = df
@@ -138,7 +146,9 @@ def load_ensemble(spark: SparkSession, path: str) -> DelayEnsemble:
     """An ensemble that ``save`` has kept, for scoring new rows; it has no training rows."""
     about = sorted(spark.read.parquet(f"{path}/members").collect(), key=lambda r: r["position"])
     load = lambda r, i: getattr(regression, r["kind"]).load(f"{path}/{r['name']}/{i}")
-    members = [FoldModels(FeatureSpec(r["columns"], r["fills"]), [load(r, i) for i in range(r["folds"])], r["name"]) for r in about]
+    r = about[0]
+    means = load_label_means(spark, f"{path}/texts", r["texts"], r["fold_sums"], r["fold_col"], r["smoothing"]) if r["texts"] else None
+    members = [FoldModels(FeatureSpec(r["columns"], r["fills"], means), [load(r, i) for i in range(r["folds"])], r["name"]) for r in about]
     return DelayEnsemble(members, {r["name"]: r["weight"] for r in about}, None)
 
 
@@ -146,12 +156,15 @@ LEARNERS = ("ridge", "forest", "gbt")
 
 
 def fit_ensemble(train: DataFrame, features: list, minutes: float = 10.0, seed: int = 42, k: int = 8,
-                 fold_col: str = "fold", learners=("ridge", "forest"), parallelism: int = 8) -> DelayEnsemble:
+                 fold_col: str = "fold", learners=("ridge", "forest"), parallelism: int = 8, texts=TEXTS) -> DelayEnsemble:
     """Fit ``learners`` in order (from ``LEARNERS``): the first always finishes, the
     others only while time remains. The members' out-of-fold predictions fix
-    nonnegative blend weights (each 0 or at least 0.05)."""
+    nonnegative blend weights (each 0 or at least 0.05). The columns ``texts`` take part as the mean label of
+    their values, learned anew for each fold."""
     deadline = time.monotonic() + 60.0 * minutes
     spec = fit_feature_spec(train, features)
+    if texts:
+        spec.means = fit_label_means(train, list(texts), LABEL, fold_col)
     make = {"ridge": lambda: ridge(0.01, LABEL), "forest": lambda: forest(40, 8, seed, LABEL),
             "gbt": lambda: gbt("plain", trees=15, seed=seed, label=LABEL, maxDepth=4, stepSize=0.3,
                                minInstancesPerNode=10)}

@@ -79,6 +79,22 @@ def test_permutation_importance_expectation(spark, mid_dir):
         assert abs(rows[c] - expected) <= 0.05 * abs(expected) + 0.01 * base, (c, rows[c], expected)
 
 
+def test_text_columns_are_used_without_the_labels_of_the_fold_left_out(spark, table, tmp_path):
+    fit = lambda rows: M.fit_ensemble(rows, table.features[:3], learners=("ridge",), k=4)
+    train = table.train.withColumn("fold", F.col("fold") % 4)
+    train = train.withColumn("Arr_Delay", F.when(F.col("Arr_Airport") < "M", 100.0).otherwise(10.0) + F.col("fold"))  # made up
+    ensemble = fit(train)
+    error = mse_of(ensemble.oof, "Arr_Delay", "__ridge")
+    assert error < 0.7 * train.agg(F.var_pop("Arr_Delay")).first()[0]
+    changed = fit(train.withColumn("Arr_Delay", F.when(F.col("fold") == 3, 500.0).otherwise(F.col("Arr_Delay"))))
+    a, b = (sorted((r.flight_id, r["__ridge"]) for r in e.oof.where("fold = 3").collect()) for e in (ensemble, changed))
+    assert a and all(x[0] == y[0] and x[1] == pytest.approx(y[1]) for x, y in zip(a, b))
+    ensemble.save(str(tmp_path / "kept"))
+    new = table.test.withColumn("Tail_Number", F.lit("new")).drop("fold")  # an aircraft not seen in training
+    one, two = (sorted(r.prediction for r in e.predict(new).collect()) for e in (ensemble, M.load_ensemble(spark, str(tmp_path / "kept"))))
+    assert one == pytest.approx(two) and None not in one
+
+
 def test_tune_caps_and_single_best(spark, small_dir):
     out = M.tune_params(spark, small_dir, max_trials=3).collect()
     assert len(out) == 3 and sum(r.best for r in out) == 1
