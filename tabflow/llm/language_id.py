@@ -23,7 +23,7 @@ EMBEDDING = 8
 FILTERS = (8, 8, 8)  # two, three and four bytes wide
 TRAINING_ROWS = 2_000
 CHUNK = 64
-_LETTER = regex.compile(rb"[A-Za-z]|\xc3[\x80-\xbf]")
+_LETTER = regex.compile(rb"[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]")  # all but the signs for times and division
 _ANY_LETTER = regex.compile(r"\p{L}")
 
 

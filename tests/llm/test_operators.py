@@ -144,11 +144,11 @@ def test_language_network_on_unseen_rows(spark, nothing):
     syllables = {"en": "th ing er the and".split(), "de": "sch ung ein der ü".split(), "es": "ción ado que ñ la".split()}
     text = lambda lang, k: " ".join("".join(rng.choices(syllables[lang], k=2)) for _ in range(k))
     rows = [(i, text(lang, rng.randint(8, 200)), lang) for i in range(600) for lang in [list(syllables)[i % 3]]]
-    table = spark.createDataFrame(rows + [(600, None, "en"), (601, "12 !", None), (602, "", "de")], "doc_id long, text string, lang string")
+    table = spark.createDataFrame(rows + [(600, None, "en"), (601, "12 !", None), (602, "", "de"), (603, "3 × 4 ÷ 2", "en")], "doc_id long, text string, lang string")
     found = {r.doc_id: r for r in language_id.predict_languages(table, language_id.fit_language_network(table)).collect()}
     unseen = [(i, lang) for i, _, lang in rows if zlib.crc32(str(i).encode()) % 4 == 2]
     assert len(unseen) > 100 and np.mean([found[i].lang_pred == lang for i, lang in unseen]) > 0.97
-    assert all(found[i].lang_pred == "und" and found[i].score == 0 for i in (600, 601, 602)) and len(found) == 603
+    assert all(found[i].lang_pred == "und" and found[i].score == 0 for i in range(600, 604)) and len(found) == 604
     assert language_id.fit_language_network(nothing) is None
     assert language_id.predict_languages(table, None).where("lang_pred != 'und'").count() == 0
 
