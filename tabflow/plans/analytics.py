@@ -18,6 +18,7 @@ from tabflow.operators.joins import attach
 from tabflow.operators.ordering import add_global_position
 from tabflow.operators.quantiles import exact_quantiles, grouped_quantiles
 from tabflow.plans.features import DISTINCT_LEGS_SQL, legs
+from tabflow.session import materialize
 from tabflow.sources.tables import FLIGHT_NUMERIC_COLUMNS, read_flights, read_table, read_weather
 
 
@@ -152,12 +153,13 @@ FROM o GROUP BY 1, 2
 
 
 def sort_prepared_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Legs with their 1-based position in aircraft, date, time-bucket order."""
+    """Legs with their 1-based position in aircraft, date, time-bucket order, written in that order: each
+    file goes on where the one before it ends."""
     f = read_flights(spark, data_dir).select(
         "flight_id", "Tail_Number", parse_iso_date(F.col("FlightDate")).alias("FlightDate"), "DepTime_label")
     order = [F.col("Tail_Number").asc_nulls_last(), F.col("FlightDate").asc_nulls_last(),
              time_label_order(F.col("DepTime_label")).asc_nulls_last(), F.col("flight_id").asc_nulls_last()]
-    return add_global_position(f, order, "position")
+    return materialize(add_global_position(f, order, "position"), "sorted-legs")
 
 
 SORT_PREPARED_ORDER_SQL = """

@@ -2,7 +2,7 @@
 
 Outputs (all replaced on a rerun, so a rerun after a stop leaves no duplicates):
   <out>/profile_flight_legs, <out>/profile_airport_weather   headed CSV profiles
-  <out>/prepared, <out>/preview                               prepared features (CSV)
+  <out>/features, <out>/prepared, <out>/preview               prepared features (Parquet, CSV) and the first rows
   <out>/correlations                                          of all numeric prepared columns (CSV)
   <out>/models                                                the fitted ensemble, for ``load_ensemble``
   <out>/metrics                                               MSE, MAE, R2, RMSLE (out of fold, holdout)
@@ -25,7 +25,7 @@ from tabflow.operators.metrics import null_guard, regression_metrics, report_pre
 from tabflow.operators.profiling import correlation_matrix
 from tabflow.plans.ingestion import profile_rows, write_profiles
 from tabflow.plans.modelling import LABEL, build_model_table, fit_ensemble
-from tabflow.plans.preparation import build_feature_table, preview_rows
+from tabflow.plans.preparation import build_feature_table, write_features
 from tabflow.session import work_dir
 from tabflow.sources.csv import write_csv
 from tabflow.sources.tables import read_table
@@ -50,9 +50,8 @@ def run_delay_job(spark: SparkSession, data_dir: str, out_dir: str, seed: int =
     headed CSV tables."""
     flights, weather, geo = (read_table(spark, data_dir, t, file_format) for t in ("flight_legs", "airport_weather", "airport_geo"))
     write_profiles(profile_rows(spark, flights, weather), out_dir)
-    prepared = build_feature_table(flights, weather, geo, seed=seed)
+    prepared = write_features(build_feature_table(flights, weather, geo, seed=seed), out_dir)
     write_csv(prepared, os.path.join(out_dir, "prepared"))
-    write_csv(preview_rows(prepared).coalesce(1), os.path.join(out_dir, "preview"))
     write_csv(correlation_matrix(prepared, numeric_features(prepared, "")).coalesce(1), os.path.join(out_dir, "correlations"))
 
     table = build_model_table(prepared, seed)

@@ -27,7 +27,7 @@ from tabflow.operators.cleaning import drop_null_rows
 from tabflow.operators.sampling import kfold_assign, train_test_split
 from tabflow.plans.features import legs
 from tabflow.plans.preparation import build_feature_table, read_raw
-from tabflow.session import ensure_checkpoint_dir
+from tabflow.session import ensure_checkpoint_dir, work_dir
 
 LABEL = "Arr_Delay"
 KEY = "flight_id"
@@ -184,9 +184,11 @@ def fit_ensemble(train: DataFrame, features: list, minutes: float = 10.0, seed:
 
 
 def fit_delay_ensemble(spark: SparkSession, data_dir: str, minutes: float = 10.0, seed: int = 42) -> DataFrame:
-    """Holdout predictions of the time-limited, blended ridge + boosted-tree ensemble."""
+    """Holdout predictions of the time-limited ensemble. Its models are kept in a new folder of the shared
+    work folder, for ``load_ensemble``."""
     t = model_table(spark, data_dir, seed)
     ens = fit_ensemble(t.train, t.features, minutes, seed)
+    ens.save(work_dir(spark, "delay-models"))
     return ens.predict(t.test).select(KEY, LABEL, "prediction")
 
 

@@ -33,7 +33,8 @@ from tabflow.operators.profiling import correlation_matrix as correlation_pairs
 from tabflow.operators.quantiles import counted_quantiles, exact_median_map
 from tabflow.operators.sampling import sample_exact
 from tabflow.operators.sequence import add_group_count, add_sequence_features
-from tabflow.session import materialize
+from tabflow.session import materialize, work_dir
+from tabflow.sources.csv import write_csv
 from tabflow.sources.tables import FLIGHT_NUMERIC_COLUMNS, WEATHER_NUMERIC_COLUMNS, read_flights, read_geo, read_weather
 
 # Flight and airport columns the delay model does not use.
@@ -136,9 +137,19 @@ def read_raw(spark: SparkSession, data_dir: str):
     return read_flights(spark, data_dir), read_weather(spark, data_dir), read_geo(spark, data_dir)
 
 
-def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JFK departure feature table (seed 42, 40% sample)."""
-    return build_feature_table(*read_raw(spark, data_dir))
+def write_features(prepared: DataFrame, out_dir: str) -> DataFrame:
+    """Write the feature table (Parquet) and a preview of its first rows (headed CSV) to ``out_dir``, in
+    place of an earlier run's, and return the table as written."""
+    prepared.write.mode("overwrite").parquet(f"{out_dir}/features")
+    written = prepared.sparkSession.read.parquet(f"{out_dir}/features")
+    write_csv(preview_rows(written).coalesce(1), f"{out_dir}/preview")
+    return written
+
+
+def prepare_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The JFK departure feature table (seed 42, 40% sample), written with a preview to ``out_dir`` (a new
+    folder in the shared work folder, if none is given)."""
+    return write_features(build_feature_table(*read_raw(spark, data_dir)), out_dir or work_dir(spark, "prepared"))
 
 
 _FILLED = ["Day_Of_Week", "Arr_Delay", "Flight_Duration", "Delay_LastAircraft", *WEATHER_NUMERIC_COLUMNS, *[f"{c}_dep" for c in WEATHER_NUMERIC_COLUMNS]]
