@@ -122,6 +122,27 @@ def test_source_mix_keeps_shares_and_rows(spark, docs, nothing):
     assert source_mixing.mix_sources(nothing, source_mixing.source_targets(nothing)).count() == 0
 
 
+@pytest.mark.parametrize("weights,slots", [([0.50049, 0.3, 0.19951], 100_000), ([70] + [1] * 999, 4_000), ([3.0, 1, 40, 0.2, 7, 7, 11, 5, 0.01, 2], 30_000)])
+def test_sources_stay_within_a_block_of_their_targets(spark, weights, slots):
+    share = np.array(weights) / sum(weights)
+    shares = spark.createDataFrame([(f"{i:04}", float(w)) for i, w in enumerate(share)], "__source string, share double")
+    found = source_mixing.slot_table(shares, slots).orderBy("mix_slot").toPandas()
+    assert (found.mix_slot == np.arange(len(found))).all() and len(found) >= slots
+    had = found["__source"].astype(int).to_numpy()
+    for i, w in enumerate(share):
+        assert (found.block[had == i].sort_values() == np.arange((had == i).sum())).all()
+        assert np.abs(np.cumsum(had == i) - w * np.arange(1, len(had) + 1)).max() < 1 + 1e-5
+
+
+def test_sources_without_a_target_come_last(spark, docs):
+    found = source_mixing.mix_sources(docs, spark.createDataFrame([("a", 1.0), ("b", None)], "source string, weight double"), 4).collect()
+    assert len(found) == docs.count()
+    assert max(r.mix_slot for r in found if r.source == "a") < min(r.mix_slot for r in found if r.source != "a")
+    clash = docs.withColumns({"mix_slot": F.lit("kept"), "mix_rank": F.lit(None)})
+    mixed = source_mixing.in_mixed_order(clash, source_mixing.source_targets(docs))
+    assert mixed.columns == clash.columns and mixed.where("mix_slot = 'kept'").count() == docs.count()
+
+
 def test_vector_search_matches_all_scores(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, rng.normal(size=12).tolist()) for i in range(700)] + [(700, None), (701, [None] * 12), (702, [float("nan")] * 12), (703, [0.0] * 12)]
