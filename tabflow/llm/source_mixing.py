@@ -91,13 +91,14 @@ def mix_sources(docs: DataFrame, targets: DataFrame, block_rows: int = BLOCK_ROW
     number = docs.count()
     buckets, block_rows = max(1, number // BUCKET_ROWS), max(block_rows, number // MOST_SLOTS)
     name = F.coalesce(F.col("source").cast("string"), F.lit("")).alias(SOURCE)
-    rows = docs.select(F.struct("*").alias("doc"), name, F.xxhash64(F.lit(seed), "doc_id", "text").alias("order"))
+    own = {c: f"__own{i}" for i, c in enumerate(docs.columns)}  # apart, so that columns not asked for are not moved
+    rows = docs.select(*[F.col(f"`{c}`").alias(o) for c, o in own.items()], name, F.xxhash64(F.lit(seed), "doc_id", "text").alias("order"))
     rows = rows.withColumn("bucket", F.pmod("order", F.lit(buckets)))
     key = [SOURCE, "bucket"]
     before = Window.partitionBy(SOURCE).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     counts = materialize(rows.groupBy(*key).count(), "source-counts")
     offsets = counts.select(*key, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
-    inside = F.row_number().over(Window.partitionBy(*key).orderBy("order", "doc.doc_id")) - 1
+    inside = F.row_number().over(Window.partitionBy(*key).orderBy("order", own["doc_id"])) - 1
     ranked = rows.join(offsets, key).withColumn("mix_rank", F.col("offset") + inside)
     ranked = ranked.withColumn("block", F.floor(F.col("mix_rank") / block_rows))
 
@@ -113,7 +114,7 @@ def mix_sources(docs: DataFrame, targets: DataFrame, block_rows: int = BLOCK_ROW
     late = supply.where(F.col("share") < LEAST_SHARE).select(SOURCE, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"))
     slots = slots.unionByName(late.withColumn("mix_slot", F.lit(last + PERIOD) + F.col("block")))
     placed = ranked.join(checked_broadcast(materialize(slots, "mix-slots")), [SOURCE, "block"])
-    same = [F.col(f"doc.`{c}`") for c in docs.columns if c not in ("mix_slot", "mix_rank")]
+    same = [F.col(o).alias(c) for c, o in own.items() if c not in ("mix_slot", "mix_rank")]
     return placed.select(*same, "mix_slot", "mix_rank")
 
 
