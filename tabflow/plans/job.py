@@ -24,7 +24,7 @@ from tabflow.models.workflows import numeric_features
 from tabflow.operators.metrics import null_guard, regression_metrics, report_prediction
 from tabflow.operators.profiling import correlation_matrix
 from tabflow.plans.ingestion import profile_rows, write_profiles
-from tabflow.plans.modelling import LABEL, build_model_table, fit_ensemble
+from tabflow.plans.modelling import LABEL, TEXTS, build_model_table, fit_ensemble
 from tabflow.plans.preparation import build_feature_table, write_features
 from tabflow.session import work_dir
 from tabflow.sources.csv import write_csv
@@ -55,7 +55,7 @@ def run_delay_job(spark: SparkSession, data_dir: str, out_dir: str, seed: int =
     write_csv(correlation_matrix(prepared, numeric_features(prepared, "")).coalesce(1), os.path.join(out_dir, "correlations"))
 
     table = build_model_table(prepared, seed)
-    ens = fit_ensemble(table.train, table.features, minutes, seed, parallelism=threads)
+    ens = fit_ensemble(table.train, table.features, minutes, seed, parallelism=threads, texts=TEXTS)
     ens.save(os.path.join(out_dir, "models"))
     scored = ens.predict(table.test, "prediction").checkpoint(eager=True)
 

@@ -156,7 +156,7 @@ LEARNERS = ("ridge", "forest", "gbt")
 
 
 def fit_ensemble(train: DataFrame, features: list, minutes: float = 10.0, seed: int = 42, k: int = 8,
-                 fold_col: str = "fold", learners=("ridge", "forest"), parallelism: int = 8, texts=TEXTS) -> DelayEnsemble:
+                 fold_col: str = "fold", learners=("ridge", "forest"), parallelism: int = 8, texts=()) -> DelayEnsemble:
     """Fit ``learners`` in order (from ``LEARNERS``): the first always finishes, the
     others only while time remains. The members' out-of-fold predictions fix
     nonnegative blend weights (each 0 or at least 0.05). The columns ``texts`` take part as the mean label of
@@ -187,7 +187,7 @@ def fit_delay_ensemble(spark: SparkSession, data_dir: str, minutes: float = 10.0
     """Holdout predictions of the time-limited ensemble. Its models are kept in a new folder of the shared
     work folder, for ``load_ensemble``."""
     t = model_table(spark, data_dir, seed)
-    ens = fit_ensemble(t.train, t.features, minutes, seed)
+    ens = fit_ensemble(t.train, t.features, minutes, seed, texts=TEXTS)
     ens.save(work_dir(spark, "delay-models"))
     return ens.predict(t.test).select(KEY, LABEL, "prediction")
 

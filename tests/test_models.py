@@ -80,7 +80,7 @@ def test_permutation_importance_expectation(spark, mid_dir):
 
 
 def test_text_columns_are_used_without_the_labels_of_the_fold_left_out(spark, table, tmp_path):
-    fit = lambda rows: M.fit_ensemble(rows, table.features[:3], learners=("ridge",), k=4)
+    fit = lambda rows: M.fit_ensemble(rows, table.features[:3], learners=("ridge",), k=4, texts=M.TEXTS)
     train = table.train.withColumn("fold", F.col("fold") % 4)
     train = train.withColumn("Arr_Delay", F.when(F.col("Arr_Airport") < "M", 100.0).otherwise(10.0) + F.col("fold"))  # made up
     ensemble = fit(train)
