@@ -14,19 +14,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabflow.sources.records import read_large_csv
+
 # Text read as a missing value (the common defaults of tabular CSV tools).
 NA_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
              "<NA>", "N/A", "NA", "NULL", "NaN", "n/a", "nan", "null"]
 
-# Quoted fields may hold line breaks, so one task reads a file from start to end; white space at
-# either end of a field belongs to it.
+# Quoted fields may hold line breaks; white space at either end of a field belongs to it.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """All columns as text, exactly as written (quotes removed)."""
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    """All columns as text, exactly as written (quotes removed). Many tasks share a large file."""
+    whole_files = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    return read_large_csv(spark, path, whole_files, CSV_OPTIONS)
 
 
 def null_tokens(df: DataFrame, tokens=NA_TOKENS) -> DataFrame:
