@@ -10,8 +10,8 @@ from tabflow.functions.scalars import nan_to_null
 from tabflow.operators import encoding as E
 from tabflow.operators import group_features as G
 from tabflow.operators import screening as S
+from tabflow.operators.association import normalized_ginis
 from tabflow.operators.joins import attach
-from tabflow.operators.profiling import correlation_matrix as corr_pairs
 from tabflow.operators.sampling import kfold_assign
 from tabflow.session import materialize
 from tabflow.sources.tables import FLIGHT_LEGS_SCHEMA, read_flights
@@ -290,7 +290,7 @@ SCORED_NUMERIC = ["Day_Of_Week", "Dep_Delay", "Flight_Duration", "Delay_LastAirc
 SCORED_CATEGORIES = ["Airline", "DepTime_label", "Dep_Airport", "Arr_Airport", "Tail_Number"]
 
 
-def score_encodings(spark: SparkSession, data_dir: str, drop_below: float = 0.001, k: int = 8,
+def score_encodings(spark: SparkSession, data_dir: str, drop_below: float = 0.02, k: int = 8,
                     seed: int = 42) -> DataFrame:
     """Score every candidate feature against arrival delay under each encoding —
     numbers raw and in ten equal-frequency bins (each bin replaced by its
@@ -298,8 +298,8 @@ def score_encodings(spark: SparkSession, data_dir: str, drop_below: float = 0.00
     mean — and pick the best encoding per feature, dropping features whose best
     score is below ``drop_below``.
 
-    The score is the squared correlation with arrival delay (the share of its
-    variance a linear fit on the encoding explains). Target-based encodings are
+    The score is the size of the normalized Gini coefficient: how well the encoding
+    orders the legs by arrival delay, in either direction. Target-based encodings are
     computed out of fold, so a category or bin never scores on its own labels.
     """
     f = kfold_assign(legs(spark, data_dir, "Arr_Delay", *SCORED_NUMERIC, *SCORED_CATEGORIES).where(F.col("Arr_Delay").isNotNull()), k, seed)
@@ -323,13 +323,11 @@ def score_encodings(spark: SparkSession, data_dir: str, drop_below: float = 0.00
         stats, prior = E.target_encoding_stats(base, c, "Arr_Delay", "fold", 10.0)
         enc = E.attach_target_encoding(enc, stats, prior, c, "fold", f"{c}__target")
         names += [f"{c}__frequency", f"{c}__target"]
-    r = {(a, b): v for a, b, v in corr_pairs(enc, ["Arr_Delay"] + names).where(
-        F.col("col_a") == "Arr_Delay").collect()}
+    found = normalized_ginis(enc, "Arr_Delay", names)
     rows, best = [], {}
     for n in names:
         col, encoding = n.split("__")
-        v = r.get(("Arr_Delay", n))
-        score = 0.0 if v is None else v * v
+        score = abs(found[n])
         rows.append((col, encoding, score))
         if col not in best or score > best[col][1]:
             best[col] = (encoding, score)
