@@ -32,6 +32,13 @@ class FoldProducts:
         return sum((s for fold, s in self.sums.items() if keep(*fold)), np.zeros((width, width)))
 
 
+def places_of(keys: np.ndarray) -> list[tuple[tuple, np.ndarray]]:
+    """Each distinct row of ``keys`` and where it stands."""
+    order = np.lexsort(keys.T)
+    cuts = np.flatnonzero((np.diff(keys[order], axis=0) != 0).any(axis=1)) + 1
+    return [(tuple(map(int, keys[at[0]])), at) for at in np.split(order, cuts) if len(at)]
+
+
 def fold_products(train: DataFrame, spec: FeatureSpec, label: str, folds: list[str]) -> FoldProducts:
     """Sum the products of the features of ``spec`` and ``label`` for each value of the fold columns."""
     width = len(spec.columns) + 2
@@ -43,9 +50,9 @@ def fold_products(train: DataFrame, spec: FeatureSpec, label: str, folds: list[s
             x = b.column("x").flatten().to_numpy(zero_copy_only=False).reshape(b.num_rows, -1)
             rows = np.column_stack([np.ones(len(x)), x, b.column("y").to_numpy(zero_copy_only=False)])
             keys = np.column_stack([b.column(f).to_numpy(zero_copy_only=False) for f in folds])
-            for key in np.unique(keys, axis=0):
-                z = rows[(keys == key).all(axis=1)]
-                sums[tuple(key)] = sums.get(tuple(key), 0) + (z.T @ z)[upper]
+            for key, at in places_of(keys):
+                z = rows[at]
+                sums[key] = sums.get(key, 0) + (z.T @ z)[upper]
         for key, s in sums.items():
             same = [pa.array(np.full(len(s), k, np.int32)) for k in key]
             yield pa.RecordBatch.from_arrays([*same, pa.array(np.arange(len(s), dtype=np.int32)), pa.array(s)], [*folds, "place", "total"])
@@ -56,11 +63,10 @@ def fold_products(train: DataFrame, spec: FeatureSpec, label: str, folds: list[s
     keys = np.column_stack([cells.column(f).to_numpy() for f in folds])
     places, totals = cells.column("place").to_numpy(), cells.column("total").to_numpy()
     sums = {}
-    for key in np.unique(keys, axis=0):
-        of = (keys == key).all(axis=1)
+    for key, of in places_of(keys):
         s = np.zeros((width, width))
         s[upper[0][places[of]], upper[1][places[of]]] = totals[of]
-        sums[tuple(int(k) for k in key)] = s + np.triu(s, 1).T
+        sums[key] = s + np.triu(s, 1).T
     return FoldProducts(list(spec.columns), sums)
 
 
