@@ -105,11 +105,16 @@ class ChunkEncoder:
         return [self._ids([t.decode()])[0] if c is None else b"".join(map(self.cache.__getitem__, c)) for t, c in zip(texts, chunks)]
 
 
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of ``folder`` and the path there. Hadoop's names for S3, s3a and s3n, are known as well."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))
+
+
 class _PartWriter:
     """Packs documents into one part's two files, holding one record batch in memory."""
 
     def __init__(self, folder: str, part: int, dtype: np.dtype, length: int):
-        self.files, path = fs.FileSystem.from_uri(folder)
+        self.files, path = open_folder(folder)
         self.name = f"part-{part:06d}-{uuid.uuid4().hex}"
         self.files.create_dir(path, recursive=True)
         self.dtype, self.length = dtype, length
@@ -192,7 +197,7 @@ def shared_encoder(path: str, cached_chunks: int) -> ChunkEncoder:
 
 def _part_documents(folder: str, sequences: str, documents: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """The batches of a part's documents, each with the documents' tokens in one array."""
-    files, path = fs.FileSystem.from_uri(folder)
+    files, path = open_folder(folder)
     local = isinstance(files, fs.LocalFileSystem)
     open_file = (lambda n: pa.memory_map(f"{path}/{n}")) if local else (lambda n: files.open_input_file(f"{path}/{n}"))
     with open_file(sequences) as s, open_file(documents) as d:

@@ -48,6 +48,12 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def test_token_files_know_the_names_of_s3():
+    for scheme in ("s3", "s3a", "s3n"):
+        files, path = token_files.open_folder(f"{scheme}://bucket/tokens?region=us-east-1")
+        assert (files.type_name, path) == ("s3", "bucket/tokens")
+
+
 def test_token_files_round_trip(spark, docs, nothing):
     tokenizer, folder = Tokenizer.from_file(tokenizer_path()), work_dir(spark, "tokens")
     parts = token_files.write_token_files(docs, tokenizer_path(), folder, END_ID, length=64)
