@@ -40,7 +40,8 @@ END = np.uint64(0x9E3779B97F4A7C15)
 def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of ``texts`` as 64-bit hashes, one text after the other, and each text's number of
     tokens. Tokens are words between white space with A-Z in lower case, then one end."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
+    # Lower case comes before the cast: Arrow garbles a slice of texts that was cast first.
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")).cast(pa.large_string()))
     words = pc.list_flatten(lists)
     full = pc.greater(pc.binary_length(words), 0)
     row = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))[full.to_numpy(zero_copy_only=False)]

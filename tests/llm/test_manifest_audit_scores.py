@@ -190,6 +190,13 @@ def test_filter_gives_counts_back(spark):
     assert (ngram_filter._probe(absent, 1, np.array([0]), np.array([len(bits)]), bits) > 0).mean() < 0.1
 
 
+def test_tokens_of_a_slice_are_those_of_its_texts():
+    texts = pa.array(["First text", "Second one here", "The THIRD text", "last"])
+    for start in range(len(texts)):
+        (keys, sizes), (wanted, lengths) = map(ngram_filter.token_keys, (texts.slice(start), pa.array(texts.slice(start).to_pylist())))
+        assert sizes.tolist() == lengths.tolist() and keys.tolist() == wanted.tolist()
+
+
 def test_scores_without_training_texts_and_of_an_empty_table(spark):
     docs = spark.createDataFrame(made_up(20), DOCS)
     model = ngram_filter.fit_ngrams(docs, F.lit(False))
