@@ -13,6 +13,7 @@ from tabflow.operators.profiling import correlation_matrix
 from tabflow.plans.analytics import airline_delay_summary
 from tabflow.plans.modelling import fit_ensemble, load_ensemble
 from tabflow.sources.csv import read_csv, write_csv
+from tabflow.sources import ingest
 from tabflow.sources.ingest import upsert_by_key
 
 
@@ -81,3 +82,10 @@ def test_ridge_errors_from_sums_match_fitted_models(repeated):
     spec, penalties = FeatureSpec(["a", "b", "one"]), (0.001, 0.1, 10.0)
     wanted = validation_errors(repeated, spec, [ridge(p) for p in penalties], "Arr_Delay", "fold", [0, 1, 2])
     assert ridge_errors(repeated, spec, "Arr_Delay", "fold", penalties, [0, 1, 2]) == pytest.approx(wanted, rel=1e-3)
+
+
+def test_copies_are_dropped_in_the_shuffle_that_orders_the_written_rows(spark):
+    rows = spark.createDataFrame([(1, "d1", "a"), (2, "d2", "b"), (1, "d1", "a"), (3, None, "c"), (3, None, "c")], "id long, day string, v string")
+    written = ingest._clustered(rows, "day", ["id"])
+    assert sorted(r["id"] for r in written.collect()) == [1, 2, 3]
+    assert written._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange") == 1
