@@ -1,11 +1,13 @@
 """Group statistics from triplets and class encodings against pandas, on the tables with odd rows."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tabflow.operators.encoding import target_encode_classes
 from tabflow.operators.group_features import group_statistics
+from tabflow.operators.quantiles import grouped_medians, wide_columns
 from tabflow.plans import features
 from tabflow.plans.features import legs
 
@@ -77,3 +79,15 @@ def test_class_encodings_need_other_folds(spark):
     assert all(r["c_x"] is None for r in target_encode_classes(rows, ["c"], "k", ["x", "y"], "fold").collect())
     two = target_encode_classes(rows.withColumn("fold", F.col("id").cast("int")), ["c"], "k", ["x", "y"], "fold").orderBy("id").collect()
     assert [(r["c_x"], r["c_y"]) for r in two] == [(0.0, 1.0), (1.0, 0.0)]
+
+
+def test_medians_of_large_groups_are_exact_though_few_values_are_kept(spark):
+    rng = np.random.default_rng(3)
+    group = np.where(rng.random(60_000) < 0.9, "hot", rng.choice(list("abc"), 60_000))
+    wide = rng.lognormal(0, 4, len(group)) * rng.choice([-1, 1], len(group))
+    few = np.where(rng.random(len(group)) < 0.1, np.nan, rng.integers(0, 9, len(group)))
+    rows = pd.DataFrame({"g": group, "wide": wide, "few": few})
+    df = spark.createDataFrame(rows).repartition(7).withColumn("few", F.nanvl("few", F.lit(None)))
+    assert wide_columns(df, ["wide", "few"], 1000) == ["wide"]
+    found = grouped_medians(df, "g", ["wide", "few"], ["wide"], large=10_000).toPandas().set_index("g")
+    same(found, rows.groupby("g").median())
