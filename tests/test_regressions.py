@@ -1,6 +1,7 @@
 """Cases that once lost or changed rows: merges of null partitions, text in CSV, columns in small
 units, wide vocabularies, repeated ids under the models."""
 
+import hashlib
 import tempfile
 
 import pytest
@@ -10,6 +11,7 @@ from tabflow.models.tuning import ridge_errors
 from tabflow.models.workflows import FeatureSpec, ridge, validation_errors
 from tabflow.operators.encoding import one_hot
 from tabflow.operators.profiling import correlation_matrix
+from tabflow.operators.sampling import sample_exact
 from tabflow.plans.analytics import airline_delay_summary
 from tabflow.plans.modelling import fit_ensemble, load_ensemble
 from tabflow.sources.csv import read_csv, write_csv
@@ -89,3 +91,15 @@ def test_copies_are_dropped_in_the_shuffle_that_orders_the_written_rows(spark):
     written = ingest._clustered(rows, "day", ["id"])
     assert sorted(r["id"] for r in written.collect()) == [1, 2, 3]
     assert written._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange") == 1
+
+
+def test_ranking_rows_needs_no_sort_and_hashes_each_row_once(spark, capsys):
+    rows = spark.range(3000).withColumnRenamed("id", "flight_id")
+    copies = rows.unionByName(rows.limit(40)).unionByName(spark.createDataFrame([(None,)], "flight_id long"))
+    ids = [r[0] for r in copies.where("flight_id IS NOT NULL").collect()]
+    wanted = sorted(ids, key=lambda i: (hashlib.md5(f"42:sample:{i}".encode()).hexdigest(), i))[:round(0.4 * len(ids))]
+    taken = sample_exact(copies, 0.4)
+    assert sorted(r[0] for r in taken.collect()) == sorted(wanted)
+    sample_exact(rows, 0.4).explain("simple")
+    plan = capsys.readouterr().out
+    assert "SortAggregate" not in plan and plan.count("md5(") == 1
