@@ -198,3 +198,14 @@ def test_boundary_inside_hot_copies(spark, bucket_rows, monkeypatch):
         split = train_test_split(df, share)
         assert split.count() == n
         assert split.where("split = 'test'").count() == math.ceil(share * n)
+
+
+def legs_meet_before_copies_are_dropped(query, spark, data_dir, capsys) -> bool:
+    """Whether a task that reads the file passes its rows on, instead of holding all of them to find copies."""
+    query(spark, data_dir).explain()
+    reading = capsys.readouterr().out.rsplit("Exchange ", 1)[1]
+    return reading.startswith("hashpartitioning(flight_id") and "HashAggregate" not in reading
+
+
+def test_delay_causes_do_not_hold_a_file_in_memory(spark, small_dir, capsys):
+    assert legs_meet_before_copies_are_dropped(A.delay_cause_shares, spark, small_dir, capsys)
