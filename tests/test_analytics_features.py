@@ -213,3 +213,7 @@ def test_delay_causes_do_not_hold_a_file_in_memory(spark, small_dir, capsys):
 
 def test_airline_summary_does_not_hold_a_file_in_memory(spark, small_dir, capsys):
     assert legs_meet_before_copies_are_dropped(A.airline_delay_summary, spark, small_dir, capsys)
+
+
+def test_congestion_does_not_hold_a_file_in_memory(spark, small_dir, capsys):
+    assert legs_meet_before_copies_are_dropped(A.departure_congestion, spark, small_dir, capsys)
