@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabflow.models import tuning
+from tabflow.models import tuning, workflows
 from tabflow.models.blending import solve_blend
+from tabflow.models.label_means import fit_label_means
 from tabflow.models.selection import forward_select
 from tabflow.models.workflows import (FeatureSpec, fit_feature_spec, fit_folds, fit_one, gbt, mse_of, ridge,
                                       validation_errors)
@@ -95,6 +96,33 @@ def test_text_columns_are_used_without_the_labels_of_the_fold_left_out(spark, ta
     assert one == pytest.approx(two) and None not in one
 
 
+@pytest.fixture
+def filled_values(spark, monkeypatch):
+    """Counts how often a value of column ``a`` is filled on its way into a feature vector."""
+    seen, fill = spark.sparkContext.accumulator(0), workflows.nan_to_null
+
+    def count(value):
+        seen.add(1)
+        return value
+
+    counted = F.udf(count, "double")
+    monkeypatch.setattr(workflows, "nan_to_null", lambda c: counted(c) if str(c) == str(F.col("a")) else fill(c))
+    return seen
+
+
+@pytest.fixture
+def few_rows(spark):
+    return spark.range(60).select(F.sin("id").alias("a"), F.cos("id").alias("b"), F.concat(F.lit("t"), F.col("id") % 3).alias("text"),
+                                  (F.col("id") % 4).cast("int").alias("fold"), (F.col("id") % 7).cast("double").alias("Arr_Delay")).repartition(3)
+
+
+def test_folds_with_texts_share_the_vector_of_the_other_features(few_rows, filled_values):
+    spec = FeatureSpec(["a", "b"], means=fit_label_means(few_rows, ["text"], "Arr_Delay", "fold"))
+    models, oof = fit_folds(few_rows, spec, ridge(0.01), "fold", 4)
+    assert filled_values.value == 60 and oof.count() == 60
+    assert all(m.numFeatures == 3 for m in models.models)
+
+
 def test_tune_caps_and_single_best(spark, small_dir):
     out = M.tune_params(spark, small_dir, max_trials=3).collect()
     assert len(out) == 3 and sum(r.best for r in out) == 1
