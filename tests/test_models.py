@@ -123,6 +123,11 @@ def test_folds_with_texts_share_the_vector_of_the_other_features(few_rows, fille
     assert all(m.numFeatures == 3 for m in models.models)
 
 
+def test_a_single_fit_fills_its_rows_once(few_rows, filled_values):
+    model = fit_one(gbt("plain", trees=2, maxDepth=2), FeatureSpec(["a", "b"]), few_rows)
+    assert filled_values.value == 60 and model.numFeatures == 2
+
+
 def test_tune_caps_and_single_best(spark, small_dir):
     out = M.tune_params(spark, small_dir, max_trials=3).collect()
     assert len(out) == 3 and sum(r.best for r in out) == 1
