@@ -46,7 +46,7 @@ def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     full = pc.greater(pc.binary_length(words), 0)
     row = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))[full.to_numpy(zero_copy_only=False)]
     coded = words.filter(full).dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, coded.dictionary.cast(pa.large_binary()).to_pylist()), np.uint64, len(coded.dictionary))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)), np.uint64, len(coded.dictionary))
     keys = np.full(len(row) + len(texts), END)
     keys[np.arange(len(row)) + row] = hashes[coded.indices.to_numpy(zero_copy_only=False)] if len(row) else 0
     return keys, np.bincount(row, minlength=len(texts)) + 1
@@ -156,7 +156,7 @@ def fit_ngrams(docs: DataFrame, trained: Column, order: int = 2, text: str = "te
         for batch in batches:
             for part in slices(batch, 0):
                 found = np.concatenate(ngram_keys(*token_keys(part.column(0)), order))
-                held.append(_sum_keys(found, np.ones(len(found))))
+                held.append(np.unique(found, return_counts=True))
                 size += len(held[-1][0])
                 if size > BUFFERED:
                     yield from deal(held)
@@ -186,24 +186,26 @@ def fit_ngrams(docs: DataFrame, trained: Column, order: int = 2, text: str = "te
 
 
 def _probe(keys: np.ndarray, pieces: int, first: np.ndarray, sizes: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """The number of entries in a row that the broadcast pieces hold for each key."""
+    """The number of entries in a row that the broadcast pieces hold for each key. Keys that repeat, as
+    those of frequent words do, are looked up once."""
+    keys, back = np.unique(keys, return_inverse=True)
     piece = _piece(keys, pieces)
     levels, level = np.zeros(len(keys), np.uint8), 0
     live = np.flatnonzero((sizes[piece] > 0) & (keys != 0))
+    keys, start, size = keys[live], first[piece[live]], sizes[piece[live]].astype(np.uint64) * np.uint64(8)
     while len(live):
         level += 1
-        start, size = first[piece[live]], sizes[piece[live]].astype(np.uint64) * np.uint64(8)
         present = np.ones(len(live), bool)
-        for at in _places(keys[live], level, size):
+        for at in _places(keys, level, size):
             present &= (bits[start + (at >> 3)] >> (at & 7) & 1).astype(bool)
-        live = live[present]
+        live, keys, start, size = live[present], keys[present], start[present], size[present]
         levels[live] = level
-    return levels
+    return levels[back]
 
 
 def _log_probability(levels: np.ndarray, keys: list[np.ndarray], tokens: int, words: int) -> np.ndarray:
     """log10 of each token's probability after the tokens before it, from the ``levels`` of its n-grams."""
-    counts = _count(levels)
+    counts = _count(np.arange(256))[levels]
     p = (counts[0] + 1) / (tokens + words + 1)
     for n in range(1, len(counts)):
         context = np.roll(counts[n - 1], 1)  # the last token is an end, which also stands before the first text

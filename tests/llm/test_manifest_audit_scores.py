@@ -190,6 +190,18 @@ def test_filter_gives_counts_back(spark):
     assert (ngram_filter._probe(absent, 1, np.array([0]), np.array([len(bits)]), bits) > 0).mean() < 0.1
 
 
+def test_filter_looks_repeated_words_up_once(monkeypatch):
+    words, counts = np.arange(1, 101).astype(np.uint64), np.full(100, 4)
+    bits = ngram_filter._bloom(words, counts)
+    probed, places = [], ngram_filter._places
+    monkeypatch.setattr(ngram_filter, "_places", lambda keys, *rest: probed.append(len(keys)) or places(keys, *rest))
+    probe = lambda keys: ngram_filter._probe(keys, 1, np.array([0]), np.array([len(bits)]), bits)
+    once = probe(words)
+    looked_up = sum(probed)
+    assert (once >= 3).all() and (probe(np.tile(words, 50)) == np.tile(once, 50)).all()
+    assert sum(probed) == 2 * looked_up
+
+
 def test_tokens_of_a_slice_are_those_of_its_texts():
     texts = pa.array(["First text", "Second one here", "The THIRD text", "last"])
     for start in range(len(texts)):
