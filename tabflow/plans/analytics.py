@@ -186,20 +186,21 @@ def feature_table_drift(spark: SparkSession, data_dir: str, median_tolerance: fl
     more than ``median_tolerance`` interquartile ranges (any move when the range
     is 0), or its missing share differs by more than ``null_tolerance``.
 
-    The columns are unpivoted into (column, month, value); counts and shares are
-    one pre-aggregated group-by, monthly medians use ``grouped_quantiles`` (a busy
-    month of a many-valued column is spread over several tasks) and the overall
-    quartiles ``exact_quantiles``; only one small row per column reaches the
-    driver.
+    The distinct legs are written once, as every step reads them. The columns are
+    unpivoted and counted by (column, month, value); monthly counts, shares and medians
+    come from these counts (a busy month of a many-valued column is spread over several
+    tasks), the overall quartiles from ``exact_quantiles``; only one small row per column
+    reaches the driver.
     """
-    f = legs(spark, data_dir, "FlightDate", *DRIFT_COLUMNS).withColumn("month", F.month(parse_iso_date(F.col("FlightDate"))).cast("int"))
+    month = F.month(parse_iso_date(F.col("FlightDate"))).cast("int").alias("month")
+    f = materialize(legs(spark, data_dir, "FlightDate", *DRIFT_COLUMNS).select(month, *DRIFT_COLUMNS), "drift-legs")
     cells = [F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(c)).cast("double").alias("value"))
              for c in DRIFT_COLUMNS]
     long = f.select("month", F.explode(F.array(*cells)).alias("x")).select("x.column_name", "month", "x.value")
-    missing = F.col("value").isNull().cast("double")
-    per = long.groupBy("column_name", "month").agg(F.count(F.lit(1)).alias("rows"),
-                                                   F.avg(missing).alias("null_share"))
-    medians = grouped_quantiles(long, ["column_name", "month"], "value", {"median": 0.5})
+    counts = materialize(long.groupBy("column_name", "month", "value").agg(F.count(F.lit(1)).alias("n")), "drift-counts")
+    rows, missing = F.sum("n"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0))
+    per = counts.groupBy("column_name", "month").agg(rows.alias("rows"), (missing / rows).alias("null_share"))
+    medians = grouped_quantiles(counts, ["column_name", "month"], "value", {"median": 0.5}, count="n")
     per = attach(per, medians, ["column_name", "month"])
     q = exact_quantiles(f, DRIFT_COLUMNS, [0.25, 0.5, 0.75])
     shares = f.agg(*[F.avg(nan_to_null(F.col(c)).isNull().cast("double")).alias(c) for c in DRIFT_COLUMNS]).collect()[0]

@@ -217,3 +217,15 @@ def test_airline_summary_does_not_hold_a_file_in_memory(spark, small_dir, capsys
 
 def test_congestion_does_not_hold_a_file_in_memory(spark, small_dir, capsys):
     assert legs_meet_before_copies_are_dropped(A.departure_congestion, spark, small_dir, capsys)
+
+
+def test_drift_computes_the_distinct_legs_once(spark, small_dir, monkeypatch):
+    seen, legs = spark.sparkContext.accumulator(0), A.legs
+
+    def noted(date):
+        seen.add(1)
+        return date
+
+    monkeypatch.setattr(A, "legs", lambda *args: legs(*args).withColumn("FlightDate", F.udf(noted)("FlightDate")))
+    A.feature_table_drift(spark, small_dir).collect()
+    assert seen.value == legs(spark, small_dir).count()
