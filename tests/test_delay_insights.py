@@ -79,3 +79,17 @@ def test_airports_with_history_get_their_own_model(spark):
     assert found == {r.Dep_Airport: r for r in airport_models.load_airport_models(spark, path).predict(new).collect()}
     assert found["P"].prediction == pytest.approx(59, abs=0.5) and found["Q"].prediction == pytest.approx(41, abs=0.5)
     assert [found[a].model for a in "PQRS"] == ["own", "own", "shared", "shared"] and found["S"].train_rows == 0
+
+
+def test_the_risk_model_learns_from_small_parts(spark, small_dir, monkeypatch):
+    parts, fit, setting = [], late_risk.fit_risk_model, spark.conf.get("spark.sql.files.maxPartitionBytes")
+
+    def noted(history):
+        parts.extend(r["count"] for r in history.groupBy(F.spark_partition_id()).count().collect())
+        return fit(history)
+
+    monkeypatch.setattr(late_risk, "fit_risk_model", noted)
+    monkeypatch.setattr(late_risk, "PART_BYTES", 10_000)
+    assert late_risk.late_arrival_risk(spark, small_dir).count() > 0
+    assert max(parts) < sum(parts) / 5
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == setting
